@@ -26,6 +26,8 @@ from plinth.sinks.writers import (
     export_counts,
     export_id_lists,
     export_ids,
+    export_point_pair,
+    export_vertices,
     read_back,
     write_table,
 )
@@ -151,3 +153,112 @@ def zone_counts_from_point_lines(spark: SparkSession, data_dir: str, out_dir: st
     res = _materialize(counts, f"{out}/table")
     export_counts(res, "zone_id", "points", f"{out}/lines")
     return res
+
+
+# ---------------------------------------------------------------- hulls, pairs and unions
+
+def canonical_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct point locations rounded to nine decimals (halves away from zero), exported as
+    ``%.9f,%.9f`` lines sorted by x, then y."""
+    from plinth.operators.vertices import canonical_vertices as canon
+
+    out = run_dir(spark, "canonical_vertices", out_dir)
+    verts = canon(points(spark, data_dir))
+    res = _materialize(verts, f"{out}/table")
+    export_vertices(res, f"{out}/lines")
+    return res
+
+
+def convex_hull(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Strict corners of the convex hull of all points, exported sorted by x, then y."""
+    from plinth.operators.hull import convex_hull as hull
+
+    out = run_dir(spark, "convex_hull", out_dir)
+    res = _materialize(hull(points(spark, data_dir)), f"{out}/table")
+    export_vertices(res, f"{out}/lines")
+    return res
+
+
+def farthest_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The two points farthest apart, exported as two ``x,y`` lines."""
+    from plinth.operators.hull import farthest_pair as far
+
+    out = run_dir(spark, "farthest_pair", out_dir)
+    res = _materialize(far(points(spark, data_dir)), f"{out}/table")
+    export_point_pair(res, f"{out}/lines")
+    return res
+
+
+def closest_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The two points closest together (0 for a repeated location), exported as two ``x,y`` lines."""
+    from plinth.operators.pairs import closest_pair as close
+
+    out = run_dir(spark, "closest_pair", out_dir)
+    res = _materialize(close(points(spark, data_dir)), f"{out}/table")
+    export_point_pair(res, f"{out}/lines")
+    return res
+
+
+def closest_distinct_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two distinct locations closest together, ignoring repeated fixes at one location."""
+    from plinth.operators.pairs import closest_distinct_pair as close
+
+    return close(points(spark, data_dir))
+
+
+def rectangle_union_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outline vertices of the union of all zones, exported as ``%.9f,%.9f`` lines."""
+    from plinth.operators.union import union_vertices
+
+    out = run_dir(spark, "rectangle_union_vertices", out_dir)
+    res = _materialize(union_vertices(zones(spark, data_dir), "zone_id"), f"{out}/table")
+    export_vertices(res, f"{out}/lines")
+    return res
+
+
+def _points_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from plinth.operators.grid import point_rect_pairs
+
+    w = windows(spark, data_dir)
+    return point_rect_pairs(points(spark, data_dir).select("x", "y"), w).select("window_id", "x", "y")
+
+
+def window_convex_hull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hull corners of the points inside each query window."""
+    from plinth.operators.hull import convex_hull as hull
+
+    return hull(_points_in_windows(spark, data_dir), keys=("window_id",))
+
+
+def window_farthest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The farthest two points inside each query window holding at least two."""
+    from plinth.operators.hull import farthest_pair as far
+
+    return far(_points_in_windows(spark, data_dir), keys=("window_id",))
+
+
+def window_closest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest two points inside each query window holding at least two."""
+    from plinth.operators.pairs import closest_pair as close
+
+    return close(_points_in_windows(spark, data_dir), keys=("window_id",))
+
+
+def hull_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hull corners of the points inside each zone (zones without points give no rows)."""
+    from plinth.operators.grid import point_rect_pairs
+    from plinth.operators.hull import convex_hull as hull
+
+    inside = point_rect_pairs(points(spark, data_dir).select("x", "y"), zones(spark, data_dir))
+    return hull(inside.select("zone_id", "x", "y"), keys=("zone_id",))
+
+
+def window_zone_union_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per query window, outline vertices of the union of the zones lying wholly inside it."""
+    from plinth.operators.union import union_vertices
+
+    z = zones(spark, data_dir)
+    pairs = containment_pairs(z, windows(spark, data_dir), "zone_id", "window_id", same_ids_excluded=False)
+    inside = pairs.select(F.col("outer_id").alias("window_id"), F.col("inner_id").alias("zone_id")) \
+        .join(z, "zone_id")
+    return union_vertices(inside, "zone_id", keys=("window_id",))

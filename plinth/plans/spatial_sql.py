@@ -93,3 +93,50 @@ SELECT z.zone_id, CAST(count(p.x) AS BIGINT) AS points
 FROM zones_n z LEFT JOIN parsed p
   ON p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax
 GROUP BY z.zone_id"""
+
+_ROWS = """p AS (SELECT row_number() OVER () AS rid, x, y FROM points WHERE isfinite(x) AND isfinite(y))"""
+
+_ORDERED_PAIRS = """pairs AS (
+  SELECT CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.x ELSE b.x END AS x1,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.y ELSE b.y END AS y1,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.x ELSE a.x END AS x2,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.y ELSE a.y END AS y2,
+         (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS d2
+  FROM p a JOIN p b ON a.rid < b.rid)"""
+
+FARTHEST_PAIR_ALL_PAIRS_SQL = f"""WITH {_ROWS}, {_ORDERED_PAIRS}
+SELECT x1, y1, x2, y2, sqrt(d2) AS distance FROM pairs ORDER BY d2 DESC, x1, y1, x2, y2 LIMIT 1"""
+
+CLOSEST_PAIR_ALL_PAIRS_SQL = f"""WITH {_ROWS}, {_ORDERED_PAIRS}
+SELECT x1, y1, x2, y2, sqrt(d2) AS distance FROM pairs ORDER BY d2, x1, y1, x2, y2 LIMIT 1"""
+
+CLOSEST_DISTINCT_LOCATIONS_SQL = """WITH p AS (SELECT DISTINCT x, y FROM points WHERE isfinite(x) AND isfinite(y))
+SELECT a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2,
+       sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+FROM p a JOIN p b ON a.x < b.x OR (a.x = b.x AND a.y < b.y)
+ORDER BY (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y), x1, y1, x2, y2 LIMIT 1"""
+
+ROUNDED_DISTINCT_LOCATIONS_SQL = """SELECT DISTINCT round(x, 9) AS x, round(y, 9) AS y
+FROM points WHERE isfinite(x) AND isfinite(y)"""
+
+_WINDOW_ROWS = f"""{_WINDOWS},
+p AS (
+  SELECT w.window_id, row_number() OVER () AS rid, pt.x, pt.y
+  FROM windows_n w JOIN points pt
+    ON isfinite(pt.x) AND isfinite(pt.y) AND pt.x BETWEEN w.xmin AND w.xmax AND pt.y BETWEEN w.ymin AND w.ymax),
+pairs AS (
+  SELECT a.window_id,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.x ELSE b.x END AS x1,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.y ELSE b.y END AS y1,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.x ELSE a.x END AS x2,
+         CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.y ELSE a.y END AS y2,
+         (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS d2
+  FROM p a JOIN p b ON a.window_id = b.window_id AND a.rid < b.rid)"""
+
+WINDOW_FARTHEST_PAIR_ALL_PAIRS_SQL = f"""WITH {_WINDOW_ROWS}
+SELECT window_id, x1, y1, x2, y2, sqrt(d2) AS distance FROM pairs
+QUALIFY row_number() OVER (PARTITION BY window_id ORDER BY d2 DESC, x1, y1, x2, y2) = 1"""
+
+WINDOW_CLOSEST_PAIR_ALL_PAIRS_SQL = f"""WITH {_WINDOW_ROWS}
+SELECT window_id, x1, y1, x2, y2, sqrt(d2) AS distance FROM pairs
+QUALIFY row_number() OVER (PARTITION BY window_id ORDER BY d2, x1, y1, x2, y2) = 1"""
