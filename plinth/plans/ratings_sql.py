@@ -81,3 +81,12 @@ FROM parsed, n"""
 
 RATINGS_SORTED_BY_RATING_SQL = """SELECT CAST(row_number() OVER (ORDER BY rating NULLS LAST, ts, userid, movieid) AS BIGINT) AS sort_pos,
        userid, movieid, rating, ts FROM ratings"""
+
+STREAM_LOADED_RATINGS_SQL = f"WITH {_VALID_LINES} SELECT line_id, userid, movieid, rating FROM parsed"
+
+STREAM_ROUND_ROBIN_FRAGMENT_SIZES_SQL = f"""WITH {_VALID_LINES},
+total AS (SELECT (SELECT count(*) FROM ratings) + (SELECT count(*) FROM parsed) AS n)
+SELECT CAST(p.range AS INTEGER) AS part,
+       CAST(total.n // 5 + CASE WHEN p.range < total.n % 5 THEN 1 ELSE 0 END AS BIGINT) AS row_count,
+       CAST(total.n % 5 AS INTEGER) AS next_part
+FROM range(5) p, total"""

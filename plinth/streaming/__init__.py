@@ -1,0 +1,12 @@
+"""Structured Streaming versions of the loading, insert, filter, join and count jobs.
+
+Every job reads its input with ``readStream`` and an explicit schema, keeps its progress in a
+checkpoint folder, and writes so that a replayed micro-batch cannot add rows twice:
+
+* stateless jobs use Spark's file sink, whose commit log makes output exactly-once;
+* jobs that append to shared tables write each micro-batch into its own ``batch=<id>`` folder,
+  replacing that folder if the batch is replayed, and derive manifests by recounting;
+* the zone counts keep per-zone state in Spark's state store.
+
+Stopping a job and starting it again with the same checkpoint continues where it stopped.
+"""
