@@ -61,8 +61,11 @@ def value_literal(c: Column, dtype: T.DataType) -> Column:
         body = _quote(c)
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
         body = plain_double(c.cast("double"))
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        body = _quote(utc_timestamp_text(c.cast("timestamp")))
+    elif isinstance(dtype, T.TimestampNTZType):
+        # a wall-clock value without zone: printed as stored
+        body = _quote(F.date_format(c, "yyyy-MM-dd HH:mm:ss"))
+    elif isinstance(dtype, T.TimestampType):
+        body = _quote(utc_timestamp_text(c))
     elif isinstance(dtype, T.DateType):
         body = _quote(c.cast("string"))
     elif isinstance(dtype, T.BooleanType):
