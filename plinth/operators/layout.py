@@ -77,10 +77,25 @@ class Manifest:
     row_counts: list[int] = field(default_factory=list)
     next_part: int = 0
     schema_json: str = ""
+    # Rows appended by streaming micro-batches: batch id -> rows per fragment.  Keyed by batch so
+    # that a replayed batch replaces its own entry instead of adding to the totals.
+    stream_counts: dict = field(default_factory=dict)
+
+    @property
+    def fragment_counts(self) -> list[int]:
+        totals = list(self.row_counts)
+        for counts in self.stream_counts.values():
+            totals = [a + b for a, b in zip(totals, counts)]
+        return totals
+
+    def count_before_batch(self, batch_id: int) -> int:
+        """Rows stored before streaming micro-batch ``batch_id``."""
+        return int(sum(self.row_counts)) + int(sum(
+            sum(c) for b, c in self.stream_counts.items() if int(b) < batch_id))
 
     @property
     def row_count(self) -> int:
-        return int(sum(self.row_counts))
+        return int(sum(self.fragment_counts))
 
     @property
     def schema(self) -> T.StructType:
@@ -105,6 +120,11 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     return Manifest.from_json(line)
 
 
+def fragment_counts(df: DataFrame, n: int) -> list[int]:
+    """Rows per fragment ``0..n-1`` of rows carrying ``part`` (one small aggregate)."""
+    return _counts(df, n)
+
+
 def _counts(df: DataFrame, n: int) -> list[int]:
     got = {r[0]: r[1] for r in df.groupBy(PART).agg(F.count(F.lit(1))).collect()}
     return [int(got.get(i, 0)) for i in range(n)]
@@ -153,7 +173,8 @@ class Layout:
             return spark.createDataFrame(
                 [(m.num_parts, m.row_count, m.next_part)], "num_parts int, row_count bigint, next_part int"
             )
-        rows = [(i, float(m.bounds[i]), float(m.bounds[i + 1]), int(m.row_counts[i])) for i in range(m.num_parts)]
+        counts = m.fragment_counts
+        rows = [(i, float(m.bounds[i]), float(m.bounds[i + 1]), int(counts[i])) for i in range(m.num_parts)]
         return spark.createDataFrame(rows, "part int, lo double, hi double, row_count bigint")
 
     def append(self, new_rows: DataFrame) -> "Layout":

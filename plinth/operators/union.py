@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.operators.grid import level_of, plan_grid, point_rect_pairs, rect_rect_pairs
+from plinth.session import ensure_checkpoint_dir
 
 _G = "_g"
 
@@ -37,6 +38,10 @@ def union_vertices(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) ->
         ks = [_G]
     r = r.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin"))) \
         .groupBy(*ks, "xmin", "ymin", "xmax", "ymax").agg(F.min(id_col).alias("_id"))
+    # The cleaned rectangles feed five scans below; materialise them once in the shared
+    # checkpoint folder instead of recomputing the scan and de-duplication each time.
+    ensure_checkpoint_dir(r.sparkSession)
+    r = r.checkpoint(eager=True)
     grid, n = plan_grid(r)
 
     corners = r.select(*ks, F.explode(F.array(
