@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from plinth.functions.geometry import valid_points
 from plinth.operators.planar import local_closest_d2
+from plinth.session import ensure_checkpoint_dir
 
 _G = "_g"
 # Relative widening of the cell side so that rounding in x / side can never separate two
@@ -83,6 +84,10 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
     bound = spread.join(local, ks, "left").select(
         *ks, F.least(F.col("_far"), F.coalesce(F.col("_d2"), F.col("_far"))).alias("_d2")
     )
+    # The bound depends on how locations fell into range partitions; fix it once (one row per
+    # group) so that every task of the cell join uses the same cell side even after a retry.
+    ensure_checkpoint_dir(pts.sparkSession)
+    bound = bound.checkpoint(eager=True)
     side = F.sqrt(F.col("_d2")) * F.lit(_WIDEN)
     cells = locs.join(bound, ks, "inner").withColumn("_s", side) \
         .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))

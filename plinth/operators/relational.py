@@ -86,15 +86,19 @@ SALT_BUCKETS = 64
 HOT_KEY_LIMIT = 1000
 
 
-def hot_keys(df: DataFrame, key: str, share: float, limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """Keys holding more than ``share`` of the rows of ``df`` (at most ``1 / share`` of them).
+def hot_keys(df: DataFrame, key: str, share: float, limit: int = HOT_KEY_LIMIT) -> list:
+    """Keys holding more than ``share`` of the rows of ``df``, most frequent first.
 
-    The result is bounded by construction, so it can be broadcast safely.
+    At most ``1 / share`` keys can qualify, so the list is small by construction; it is
+    collected once so that both sides of a salted join see exactly the same hot keys, even if a
+    stage is recomputed after a lost executor.
     """
     total = df.count()
     floor_rows = max(1, int(total * share))
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > floor_rows).orderBy(F.desc("_n")).limit(min(limit, int(1 / share) + 1)).select(key)
+    cap = min(limit, int(1 / share) + 1)
+    rows = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > floor_rows).orderBy(F.desc("_n"), F.col(key)).limit(cap).collect()
+    return [r[0] for r in rows]
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -106,15 +110,14 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     left rows of a hot key are replicated once per salt.  Other keys use salt 0 on both sides,
     so they cost nothing extra.
     """
-    hot = F.broadcast(hot_keys(right, right_key, hot_share).withColumn("_hot", F.lit(True)))
-    salt = right_salt if right_salt is not None else F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
-    r = right.join(hot.withColumnRenamed(hot.columns[0], right_key), right_key, "left") \
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
-    hl = hot.withColumnRenamed(hot.columns[0], left_key)
-    l = left.join(hl, left_key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
     if left_key == right_key:
         raise ValueError("rename one side's key before a salted join")
+    hot = hot_keys(right, right_key, hot_share)
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], "inner")
+    salt = right_salt if right_salt is not None else F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
+    r = right.withColumn("_salt", F.when(F.col(right_key).isin(hot), F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0)))
+    l = left.withColumn("_salt", F.explode(
+        F.when(F.col(left_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     j = l.join(r, (l[left_key] == r[right_key]) & (l["_salt"] == r["_salt"]), "inner")
     return j.drop(l["_salt"]).drop(r["_salt"])
