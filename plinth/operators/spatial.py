@@ -114,3 +114,28 @@ def containment_pairs(inner: DataFrame, outer: DataFrame, inner_id: str, outer_i
         cond = cond & (F.col("i_id") != F.col("o_id"))
     pairs = rect_rect_pairs(i, o, cond, (F.col("i_xmin"), F.col("i_ymin")), keys=keys)
     return pairs.select(*keys, F.col("o_id").alias(out_outer), F.col("i_id").alias(out_inner))
+
+
+def overlap_pairs(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Unordered pairs of rectangles whose closed areas intersect, with the intersection area.
+
+    Each pair appears once with ``id_1 < id_2``; rectangles that only touch give area 0.
+    """
+    from plinth.operators.grid import level_of, plan_grid
+
+    i = rects.select(*keys, F.col(id_col).alias("i_id"), *[F.col(c).alias(f"i_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    o = rects.select(*keys, F.col(id_col).alias("o_id"), *[F.col(c).alias(f"o_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    grid, n = plan_grid(rects)
+    x0, y0 = F.greatest("i_xmin", "o_xmin"), F.greatest("i_ymin", "o_ymin")
+    x1, y1 = F.least("i_xmax", "o_xmax"), F.least("i_ymax", "o_ymax")
+    own = level_of(grid.base, "i_xmin", "i_ymin", "i_xmax", "i_ymax")
+    other = level_of(grid.base, "o_xmin", "o_ymin", "o_xmax", "o_ymax")
+    cond = (x0 <= x1) & (y0 <= y1) & (F.col("i_id") != F.col("o_id")) & (
+        (own < other) | ((own == other) & (F.col("i_id") < F.col("o_id"))))
+    pairs = rect_rect_pairs(i, o, cond, (x0, y0), keys=keys, grid=grid, outer_count=n)
+    return pairs.select(
+        *keys,
+        F.least("i_id", "o_id").alias(f"{id_col}_1"),
+        F.greatest("i_id", "o_id").alias(f"{id_col}_2"),
+        ((x1 - x0) * (y1 - y0)).alias("overlap_area"),
+    )

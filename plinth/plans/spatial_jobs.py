@@ -262,3 +262,17 @@ def window_zone_union_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     inside = pairs.select(F.col("outer_id").alias("window_id"), F.col("inner_id").alias("zone_id")) \
         .join(z, "zone_id")
     return union_vertices(inside, "zone_id", keys=("window_id",))
+
+
+def zone_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of zones whose rectangles intersect (touching counts), with the shared area."""
+    from plinth.operators.spatial import overlap_pairs
+
+    return overlap_pairs(zones(spark, data_dir), "zone_id")
+
+
+def window_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of zones lying wholly inside each query window, zeros kept."""
+    inside = window_zone_ids(spark, data_dir).groupBy("window_id").agg(F.count(F.lit(1)).alias("zones"))
+    return windows(spark, data_dir).select("window_id").join(inside, "window_id", "left").select(
+        "window_id", F.coalesce(F.col("zones"), F.lit(0)).cast("long").alias("zones"))

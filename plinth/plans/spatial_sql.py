@@ -140,3 +140,16 @@ QUALIFY row_number() OVER (PARTITION BY window_id ORDER BY d2 DESC, x1, y1, x2,
 WINDOW_CLOSEST_PAIR_ALL_PAIRS_SQL = f"""WITH {_WINDOW_ROWS}
 SELECT window_id, x1, y1, x2, y2, sqrt(d2) AS distance FROM pairs
 QUALIFY row_number() OVER (PARTITION BY window_id ORDER BY d2, x1, y1, x2, y2) = 1"""
+
+ZONE_OVERLAP_PAIRS_SQL = f"""WITH {_ZONES}
+SELECT a.zone_id AS zone_id_1, b.zone_id AS zone_id_2,
+       (least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin)) * (least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin)) AS overlap_area
+FROM zones_n a JOIN zones_n b
+  ON a.zone_id < b.zone_id AND greatest(a.xmin, b.xmin) <= least(a.xmax, b.xmax)
+ AND greatest(a.ymin, b.ymin) <= least(a.ymax, b.ymax)"""
+
+ZONES_PER_WINDOW_SQL = f"""WITH {_WINDOWS}, {_ZONES}
+SELECT w.window_id, CAST(count(z.zone_id) AS BIGINT) AS zones
+FROM windows_n w LEFT JOIN zones_n z
+  ON w.xmin <= z.xmin AND z.xmax <= w.xmax AND w.ymin <= z.ymin AND z.ymax <= w.ymax
+GROUP BY w.window_id"""

@@ -8,6 +8,7 @@ from plinth.sources.lines import (
     read_text_lines,
 )
 from plinth.sources.business import BUSINESS_RECORD_SCHEMA, unnest_business_records, read_json_records
+from plinth.sources.files import read_lines, read_points, read_ratings, read_rects, read_tagged
 
 __all__ = [
     "read_table",
@@ -18,4 +19,9 @@ __all__ = [
     "BUSINESS_RECORD_SCHEMA",
     "unnest_business_records",
     "read_json_records",
+    "read_lines",
+    "read_ratings",
+    "read_points",
+    "read_rects",
+    "read_tagged",
 ]
