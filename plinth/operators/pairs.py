@@ -91,15 +91,23 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
     side = F.sqrt(F.col("_d2")) * F.lit(_WIDEN)
     cells = locs.join(bound, ks, "inner").withColumn("_s", side) \
         .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))
-    home = cells.select(*ks, "_cx", "_cy", "_d2", F.col("x").alias("x1"), F.col("y").alias("y1"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probe = cells.select(*ks, "_cx", "_cy", F.col("x").alias("x2"), F.col("y").alias("y2"),
+    home = cells.select(*ks, "_cx", "_cy", "_d2", F.col("x").alias("ax"), F.col("y").alias("ay"))
+    # Half of the neighbourhood: a pair in different cells is met from exactly one side, a pair
+    # in one cell from both sides (kept once below).
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx, dy in ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))])
+    probe = cells.select(*ks, "_cx", "_cy", F.col("x").alias("bx"), F.col("y").alias("by"),
                          F.explode(offsets).alias("_o")) \
-        .select(*ks, (F.col("_cx") + F.col("_o.dx")).alias("_cx"), (F.col("_cy") + F.col("_o.dy")).alias("_cy"), "x2", "y2")
-    cand = home.join(probe, ks + ["_cx", "_cy"], "inner").where(
-        (F.col("x1") < F.col("x2")) | ((F.col("x1") == F.col("x2")) & (F.col("y1") < F.col("y2")))
-    ).withColumn("_p", _pair_struct(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))) \
-        .where(F.col("_p.d2") <= F.col("_d2"))
+        .select(*ks, (F.col("_cx") - F.col("_o.dx")).alias("_cx"), (F.col("_cy") - F.col("_o.dy")).alias("_cy"),
+                ((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)).alias("_same"), "bx", "by")
+    a_first = (F.col("ax") < F.col("bx")) | ((F.col("ax") == F.col("bx")) & (F.col("ay") < F.col("by")))
+    joined = home.join(probe, ks + ["_cx", "_cy"], "inner").where(
+        ~F.col("_same") | a_first).where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
+    x1 = F.when(a_first, F.col("ax")).otherwise(F.col("bx"))
+    y1 = F.when(a_first, F.col("ay")).otherwise(F.col("by"))
+    x2 = F.when(a_first, F.col("bx")).otherwise(F.col("ax"))
+    y2 = F.when(a_first, F.col("by")).otherwise(F.col("ay"))
+    cand = joined.withColumn("_p", _pair_struct(x1, y1, x2, y2)).where(F.col("_p.d2") <= F.col("_d2"))
     return cand.groupBy(*ks).agg(F.min("_p").alias("_p"))
 
 
