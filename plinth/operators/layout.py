@@ -1,10 +1,12 @@
 """Partitioned table layouts: range, round-robin, equal-width and equal-depth fragments.
 
-A layout is a folder of Parquet files partitioned by the fragment number ``part`` plus a small
-manifest in ``<layout>/_manifest`` (ignored by Parquet readers because of the leading ``_``).
-The manifest records the layout kind, the partitioning column, the fragment bounds, the row
-schema and the row counts, so a layout can be re-opened from its path alone and queried with
-fragment pruning: a query turns its predicate into ``part IN (...)`` from the bounds, which Spark
+A layout is a folder holding data folders of Parquet files partitioned by the fragment number
+``part`` plus versioned manifests in ``<layout>/_manifest``.  The newest manifest records the
+layout kind, the partitioning column, the fragment bounds, the row schema, the row counts and
+which data folders make up the layout (the build, then one folder per insert or stream batch).
+Storage is append-only: a rebuild or insert writes new folders and a new manifest version, and
+never deletes or rewrites earlier files.  A layout can be re-opened from its path alone and
+queried with fragment pruning: a query turns its predicate into ``part IN (...)`` from the bounds, which Spark
 applies as a partition filter before any file is opened.
 
 Assignment, manifest and pruning all use the same list of bound doubles, so they can never
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.relational import with_row_index
+from plinth.sinks.records import latest, new_version, read_records, write_record
 
 PART = "part"
 MANIFEST = "_manifest"
@@ -71,27 +74,35 @@ def fragment_for_value(bounds: list[float], v: float) -> int | None:
 @dataclass
 class Manifest:
     kind: str                      # "range" or "round_robin"
-    column: str | None             # partitioning column (range kinds)
+    column: str | None             # column that scans filter on
     num_parts: int
     bounds: list[float] = field(default_factory=list)
     row_counts: list[int] = field(default_factory=list)
     next_part: int = 0
     schema_json: str = ""
-    # Rows appended by streaming micro-batches: batch id -> rows per fragment.  Keyed by batch so
-    # that a replayed batch replaces its own entry instead of adding to the totals.
-    stream_counts: dict = field(default_factory=dict)
+    # Data folders (relative to the layout path) that hold the layout's rows: the build, then
+    # one folder per batch insert.
+    segments: list[str] = field(default_factory=list)
+    # Rows appended by streaming micro-batches: batch id -> {"segment": folder, "counts": [...]}.
+    # Keyed by batch so that a replayed batch replaces its own entry instead of adding to it.
+    stream: dict = field(default_factory=dict)
+    version: str = ""
 
     @property
     def fragment_counts(self) -> list[int]:
         totals = list(self.row_counts)
-        for counts in self.stream_counts.values():
-            totals = [a + b for a, b in zip(totals, counts)]
+        for entry in self.stream.values():
+            totals = [a + b for a, b in zip(totals, entry["counts"])]
         return totals
 
     def count_before_batch(self, batch_id: int) -> int:
         """Rows stored before streaming micro-batch ``batch_id``."""
-        return int(sum(self.row_counts)) + int(sum(
-            sum(c) for b, c in self.stream_counts.items() if int(b) < batch_id))
+        earlier = sum(sum(e["counts"]) for b, e in self.stream.items() if int(b) < batch_id)
+        return int(sum(self.row_counts)) + int(earlier)
+
+    @property
+    def all_segments(self) -> list[str]:
+        return list(self.segments) + [e["segment"] for _, e in sorted(self.stream.items(), key=lambda kv: int(kv[0]))]
 
     @property
     def row_count(self) -> int:
@@ -101,35 +112,37 @@ class Manifest:
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
-    def to_json(self) -> str:
-        return json.dumps(self.__dict__)
-
     @classmethod
-    def from_json(cls, text: str) -> "Manifest":
-        return cls(**json.loads(text))
+    def from_record(cls, record: dict) -> "Manifest":
+        return cls(**record)
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: Manifest) -> None:
-    """Store the manifest as one JSON text line (works on any Hadoop file system)."""
-    spark.createDataFrame([(manifest.to_json(),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/{MANIFEST}")
+    """Store a new manifest version (earlier versions stay untouched)."""
+    manifest.version = new_version()
+    write_record(spark, f"{path}/{MANIFEST}", dict(manifest.__dict__))
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
-    line = spark.read.text(f"{path}/{MANIFEST}").first()[0]
-    return Manifest.from_json(line)
+    record = latest(read_records(spark, f"{path}/{MANIFEST}"))
+    if record is None:
+        raise FileNotFoundError(f"no layout manifest under {path}")
+    return Manifest.from_record(record)
 
 
 def fragment_counts(df: DataFrame, n: int) -> list[int]:
     """Rows per fragment ``0..n-1`` of rows carrying ``part`` (one small aggregate)."""
-    return _counts(df, n)
-
-
-def _counts(df: DataFrame, n: int) -> list[int]:
     got = {r[0]: r[1] for r in df.groupBy(PART).agg(F.count(F.lit(1))).collect()}
     return [int(got.get(i, 0)) for i in range(n)]
 
 
+def _write_segment(df: DataFrame, path: str, prefix: str) -> str:
+    """Write rows carrying ``part`` into a new data folder of the layout; returns its name."""
+    segment = f"{prefix}-{new_version()}"
+    df.write.mode("errorifexists").partitionBy(PART).parquet(f"{path}/{segment}")
+    return segment
+
+
 @dataclass
 class Layout:
     """An opened layout: its path, manifest and rows (``part`` included)."""
@@ -141,7 +154,12 @@ class Layout:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Layout":
         m = read_manifest(spark, path)
-        rows = spark.read.schema(m.schema).parquet(path)
+        folders = [f"{path}/{s}" for s in m.all_segments]
+        cols = [f.name for f in m.schema.fields]
+        parts = [spark.read.schema(m.schema).parquet(f).select(*cols) for f in folders]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
         return cls(path, m, rows)
 
     def label(self, prefix: str) -> Column:
@@ -178,12 +196,14 @@ class Layout:
         return spark.createDataFrame(rows, "part int, lo double, hi double, row_count bigint")
 
     def append(self, new_rows: DataFrame) -> "Layout":
-        """Append rows that already carry ``part``; existing files are not rewritten."""
+        """Append rows that already carry ``part`` as a new data folder; nothing is rewritten."""
         spark = new_rows.sparkSession
         cols = [f.name for f in self.manifest.schema.fields]
-        new_rows.select(*cols).write.mode("append").partitionBy(PART).parquet(self.path)
-        added = _counts(new_rows, self.manifest.num_parts)
-        m = self.manifest
+        segment = _write_segment(new_rows.select(*cols), self.path, "append")
+        stored = spark.read.schema(self.manifest.schema).parquet(f"{self.path}/{segment}")
+        added = fragment_counts(stored, self.manifest.num_parts)
+        m = read_manifest(spark, self.path)
+        m.segments = list(m.segments) + [segment]
         m.row_counts = [a + b for a, b in zip(m.row_counts, added)]
         if m.kind == "round_robin":
             m.next_part = m.row_count % m.num_parts
@@ -192,16 +212,20 @@ class Layout:
 
 
 def _write_layout(df: DataFrame, path: str, manifest_base: Manifest) -> Layout:
-    """Write rows partitioned by ``part`` (replacing any earlier layout) and the manifest.
+    """Write rows partitioned by ``part`` as a new version of the layout, plus its manifest.
 
     Each task writes its own rows straight into the fragment folders, so building a layout needs
-    no shuffle; a fragment holding a third of the rows is still written by many tasks.
+    no shuffle; a fragment holding a third of the rows is still written by many tasks.  An
+    earlier build of the same layout stays on disk but is no longer referenced, so rebuilding
+    never doubles rows and never deletes anything.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").partitionBy(PART).parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    manifest_base.row_counts = _counts(stored, manifest_base.num_parts)
+    segment = _write_segment(df, path, "data")
+    stored = spark.read.schema(df.schema).parquet(f"{path}/{segment}")
+    manifest_base.row_counts = fragment_counts(stored, manifest_base.num_parts)
     manifest_base.schema_json = df.schema.json()
+    manifest_base.segments = [segment]
+    manifest_base.stream = {}
     if manifest_base.kind == "round_robin":
         manifest_base.next_part = manifest_base.row_count % manifest_base.num_parts
     write_manifest(spark, path, manifest_base)

@@ -76,13 +76,14 @@ def _layouts(spark: SparkSession, data_dir: str, out: str, which: str = "both")
 # ---------------------------------------------------------------- loading
 
 def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse ``userid::movieid::rating::ts`` lines into the ratings table (replacing it) and
-    quarantine the lines that do not parse."""
+    """Parse ``userid::movieid::rating::ts`` lines into a new ratings table and quarantine the
+    lines that do not parse.  Every run writes a complete new table in its own run folder, so a
+    rerun replaces the result without ever adding to an earlier one."""
     out = run_dir(spark, "load_ratings", out_dir)
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     rows = parsed.rows.select("userid", "movieid", "rating")
-    write_table(rows, f"{out}/ratings", mode="overwrite")
-    write_table(parsed.rejects, f"{out}/rejects", mode="overwrite")
+    write_table(rows, f"{out}/ratings")
+    write_table(parsed.rejects, f"{out}/rejects")
     return read_back(rows, f"{out}/ratings")
 
 
@@ -234,8 +235,8 @@ def ratings_partition_and_query(spark: SparkSession, data_dir: str, out_dir: str
     write both result files.  Returns the hits of both queries with a ``query`` column."""
     out = run_dir(spark, "ratings_partition_and_query", out_dir)
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    write_table(parsed.rows, f"{out}/ratings", mode="overwrite")
-    write_table(parsed.rejects, f"{out}/rejects", mode="overwrite")
+    write_table(parsed.rows, f"{out}/ratings")
+    write_table(parsed.rejects, f"{out}/rejects")
     ratings = read_back(parsed.rows, f"{out}/ratings")
     rng = build_range_layout(ratings, f"{out}/range")
     rr = build_round_robin_layout(ratings, f"{out}/round_robin", order=[F.col("line_id").asc()])

@@ -3,7 +3,6 @@
 from plinth.sinks.writers import (
     write_table,
     read_back,
-    write_lines,
     export_table_text,
     export_hits,
     export_pairs,
@@ -17,7 +16,6 @@ from plinth.sinks.writers import (
 __all__ = [
     "write_table",
     "read_back",
-    "write_lines",
     "export_table_text",
     "export_hits",
     "export_pairs",

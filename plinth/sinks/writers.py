@@ -1,8 +1,7 @@
 """Table and text sinks.
 
-Result tables are Parquet folders.  ``write_table`` defaults to ``errorifexists`` so that a job
-never silently replaces a result someone else wrote; layouts that must be rebuilt ask for
-``overwrite`` explicitly.  Text exports write one line per row with ``DataFrame.write.text``,
+Result tables are Parquet folders.  ``write_table`` uses ``errorifexists``: jobs write into new
+folders and never replace or delete a result that is already there.  Text exports write one line per row with ``DataFrame.write.text``,
 one file per task; ``single_file=True`` asks for one file and is meant only for small results.
 """
 
@@ -27,19 +26,6 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_lines(lines: DataFrame | Column, path: str, df: DataFrame | None = None,
-                sort_by: list[Column] | None = None, single_file: bool = False,
-                mode: str = "errorifexists") -> None:
-    """Write a single string column (or ``lines`` computed over ``df``) as text files."""
-    out = df.select(lines.alias("value")) if df is not None else lines
-    if sort_by is not None:
-        src = df if df is not None else lines
-        out = src.orderBy(*sort_by).select((lines if df is not None else F.col(lines.columns[0])).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode(mode).text(path)
-
-
 def export_table_text(df: DataFrame, path: str, sort_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Each row as ``v1,v2,...,`` with quoted strings and ``None`` for NULL."""
     line = table_line(df)
