@@ -247,3 +247,35 @@ def test_union_matches_brute_force(spark, raw):
     rects = [(min(a, c), min(b, d), max(a, c), max(b, d)) for a, b, c, d in raw]
     got = {(r.x, r.y) for r in union_vertices(_rects(spark, rects), "zone_id").collect()}
     assert got == {(float(x), float(y)) for x, y in brute_union_vertices(rects)}
+
+
+def _exact_chain(pts):
+    from fractions import Fraction as Fr
+
+    p = sorted(set((Fr(x), Fr(y)) for x, y in pts))
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+    if len(p) <= 2:
+        return {(float(x), float(y)) for x, y in p}
+    lower, upper = [], []
+    for q in p:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], q) <= 0:
+            lower.pop()
+        lower.append(q)
+    for q in reversed(p):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], q) <= 0:
+            upper.pop()
+        upper.append(q)
+    return {(float(x), float(y)) for x, y in lower[:-1] + upper[:-1]}
+
+
+def test_hull_is_exact_for_nearly_collinear_doubles():
+    rnd = np.random.default_rng(1)
+    for _ in range(20):
+        t = rnd.random(60)
+        xs = 0.1 + t * 0.7
+        ys = 0.3 + t * 2.1 + rnd.choice([0.0, 1e-12, -1e-12], size=60)
+        got = {tuple(c) for c in convex_hull_corners(xs, ys).tolist()}
+        assert got == _exact_chain(zip(xs.tolist(), ys.tolist()))
