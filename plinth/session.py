@@ -23,6 +23,34 @@ WORKDIR_CONF = "spark.plinth.workdir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Session settings suited to large runs of these jobs.  Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions and turns joins into broadcasts once the real
+# sizes are known; 128 MB input splits and shuffle partitions keep every task well inside
+# executor memory; Arrow batches of 10,000 rows bound the memory of the Python stages.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def recommended_builder(builder, shuffle_partitions: int | None = None):
+    """Apply :data:`RECOMMENDED_CONF` to a ``SparkSession.builder``.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions; size it to about the
+    largest shuffle in bytes divided by 128 MB (adaptive execution merges what turns out small).
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
