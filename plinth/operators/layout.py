@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.operators.common import spread_small_input
 from plinth.operators.relational import with_row_index
 from plinth.sinks.records import latest, new_version, read_records, write_record
 
@@ -220,7 +221,7 @@ def _write_layout(df: DataFrame, path: str, manifest_base: Manifest) -> Layout:
     never doubles rows and never deletes anything.
     """
     spark = df.sparkSession
-    segment = _write_segment(df, path, "data")
+    segment = _write_segment(spread_small_input(df), path, "data")
     stored = spark.read.schema(df.schema).parquet(f"{path}/{segment}")
     manifest_base.row_counts = fragment_counts(stored, manifest_base.num_parts)
     manifest_base.schema_json = df.schema.json()

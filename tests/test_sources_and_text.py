@@ -93,3 +93,16 @@ def test_table_line_quotes_strings_and_prints_none(spark):
         "a long, b string, c double, d long, t timestamp, s string")
     line = df.select(table_line(df).alias("l")).first()[0]
     assert line == "2,'bbb',101.0,None,'2020-01-02 03:04:05','it\\'s \\\\ ok',"
+
+
+def test_business_record_with_mistyped_field_keeps_its_document(spark):
+    # made-up documents with values of unexpected types
+    docs = spark.createDataFrame([
+        (1, '{"BusinessRecords": [{"business_id": "a", "review_count": 7, "latitude": "x"}, 5,'
+            ' {"business_id": "c", "open": false, "categories": "Food"}]}'),
+        (2, '{"BusinessRecords": {"business_id": "z"}}'),
+    ], "doc_id long, body string")
+    rows = unnest_business_records(docs).orderBy("record_pos").collect()
+    assert [(r.doc_id, r.record_pos, r.business_id) for r in rows] == [(1, 0, "a"), (1, 1, None), (1, 2, "c")]
+    assert rows[0].review_count == 7 and rows[0].latitude is None
+    assert rows[2].is_open is False and rows[2].categories is None
