@@ -279,3 +279,20 @@ def test_hull_is_exact_for_nearly_collinear_doubles():
         ys = 0.3 + t * 2.1 + rnd.choice([0.0, 1e-12, -1e-12], size=60)
         got = {tuple(c) for c in convex_hull_corners(xs, ys).tolist()}
         assert got == _exact_chain(zip(xs.tolist(), ys.tolist()))
+
+
+def test_rotating_calipers_agree_with_all_pairs():
+    rnd = np.random.default_rng(21)
+    shapes = [
+        np.array([(0, 0), (1, 0), (1, 1), (0, 1)], dtype=float),                         # square: tied diagonals
+        np.array([(2, 0), (4, 0), (6, 2), (6, 4), (4, 6), (2, 6), (0, 4), (0, 2)], dtype=float),  # octagon
+        np.array([(0, 0), (4, 0), (4, 1), (0, 1)], dtype=float),                         # thin rectangle
+    ]
+    for _ in range(40):
+        pts = rnd.integers(-20, 20, size=(rnd.integers(3, 60), 2)).astype(float)
+        shapes.append(pts)
+    for pts in shapes:
+        hull = convex_hull_corners(pts[:, 0], pts[:, 1])
+        if len(hull) < 3:
+            continue
+        assert farthest_pair_on_hull(hull, calipers_from=0) == farthest_pair_on_hull(hull, calipers_from=10**9)
