@@ -84,12 +84,20 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
     bound = spread.join(local, ks, "left").select(
         *ks, F.least(F.col("_far"), F.coalesce(F.col("_d2"), F.col("_far"))).alias("_d2")
     )
-    # The bound depends on how locations fell into range partitions; fix it once (one row per
-    # group) so that every task of the cell join uses the same cell side even after a retry.
-    ensure_checkpoint_dir(pts.sparkSession)
-    bound = bound.checkpoint(eager=True)
+    # The bound depends on how locations fell into range partitions; fix it once so that every
+    # task of the cell join uses the same cell side even after a retry.  Without groups it is a
+    # single number and becomes a literal; with groups it is one row per group, checkpointed.
+    if ks == [_G]:
+        row = bound.first()
+        if row is None:
+            return locs.groupBy(*ks).agg(F.min(F.lit(None).cast(
+                "struct<d2:double,x1:double,y1:double,x2:double,y2:double>")).alias("_p")).limit(0)
+        located = locs.withColumn("_d2", F.lit(float(row["_d2"])))
+    else:
+        ensure_checkpoint_dir(pts.sparkSession)
+        located = locs.join(bound.checkpoint(eager=True), ks, "inner")
     side = F.sqrt(F.col("_d2")) * F.lit(_WIDEN)
-    cells = locs.join(bound, ks, "inner").withColumn("_s", side) \
+    cells = located.withColumn("_s", side) \
         .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))
     home = cells.select(*ks, "_cx", "_cy", "_d2", F.col("x").alias("ax"), F.col("y").alias("ay"))
     # Half of the neighbourhood: a pair in different cells is met from exactly one side, a pair
@@ -144,5 +152,10 @@ def closest_pair(points: DataFrame, keys: tuple[str, ...] = (), partitions: int
                     F.col("x").alias("x2"), F.col("y").alias("y2"))
     dups = pts.groupBy(*ks, "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2) \
         .groupBy(*ks).agg(F.min(zero).alias("_p"))
+    if not keys:
+        # one group: a repeated location settles the answer at distance 0
+        if dups.limit(1).count():
+            return _as_pair(dups, keys)
+        return _as_pair(_closest_locations(pts, ks, _partition_count(points, partitions)), keys)
     rest = _closest_locations(pts, ks, _partition_count(points, partitions)).join(dups.select(*ks), ks, "left_anti")
     return _as_pair(dups.unionByName(rest), keys)
