@@ -41,6 +41,7 @@ def test_tagged_join_pairs_all_cross_tag_lines(spark):
 
 
 def test_tagged_join_with_three_tags_and_repeated_lines(spark):
+    # made-up mixed-relation lines with three tags and a repeated line
     lines = ["A,k,1", "B,k,2", "C,k,3", "C,k,3", "B,kk,4"]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
     pairs = tagged_join(parse_tagged_lines(df).rows, hot_share=0.2).collect()

@@ -57,6 +57,7 @@ def test_join_with_a_key_holding_a_third_of_the_rows(spark):
 
 
 def test_tagged_join_with_a_hot_key(spark):
+    # made-up mixed-relation lines; key 777 holds a third of them
     lines = [(i, f"{'R' if i % 2 else 'S'}, {777 if i % 3 == 0 else i}, x") for i in range(900)]
     df = spark.createDataFrame(lines, "line_id long, line string")
     from plinth.sources.lines import parse_tagged_lines
