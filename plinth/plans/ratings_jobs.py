@@ -22,7 +22,9 @@ from plinth.operators.layout import (
 )
 from plinth.operators.relational import sort_with_position, with_row_index
 from plinth.session import run_dir
-from plinth.sinks.writers import export_hits, read_back, write_table
+from plinth.sinks.writers import (
+    export_hits, read_back, read_versioned_table, write_table, write_versioned_table,
+)
 from plinth.sources.lines import parse_rating_lines
 from plinth.sources.tables import read_table
 
@@ -76,15 +78,15 @@ def _layouts(spark: SparkSession, data_dir: str, out: str, which: str = "both")
 # ---------------------------------------------------------------- loading
 
 def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse ``userid::movieid::rating::ts`` lines into a new ratings table and quarantine the
-    lines that do not parse.  Every run writes a complete new table in its own run folder, so a
-    rerun replaces the result without ever adding to an earlier one."""
+    """Parse ``userid::movieid::rating::ts`` lines into the ratings table and quarantine the
+    lines that do not parse.  The table at ``<out>/ratings`` is replaced by a new version (the
+    earlier version stays on disk, unreferenced), so a rerun never adds to an earlier load."""
     out = run_dir(spark, "load_ratings", out_dir)
     parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
     rows = parsed.rows.select("userid", "movieid", "rating")
-    write_table(rows, f"{out}/ratings")
-    write_table(parsed.rejects, f"{out}/rejects")
-    return read_back(rows, f"{out}/ratings")
+    write_versioned_table(rows, f"{out}/ratings")
+    write_versioned_table(parsed.rejects, f"{out}/rejects")
+    return read_versioned_table(spark, f"{out}/ratings")
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

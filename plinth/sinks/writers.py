@@ -89,3 +89,32 @@ def export_point_pair(df: DataFrame, path: str, mode: str = "errorifexists") ->
     two.orderBy("k").select(
         F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string")).alias("value")
     ).coalesce(1).write.mode(mode).text(path)
+
+
+def write_versioned_table(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` by a new version, without deleting the earlier one.
+
+    The rows go to a new folder ``<path>/v-<version>`` and a record naming it is added under
+    ``<path>/_versions``; :func:`read_versioned_table` reads the newest.  Returns the folder.
+    """
+    from plinth.sinks.records import new_version, write_record
+
+    folder = f"{path}/v-{new_version()}"
+    df.write.mode("errorifexists").parquet(folder)
+    write_record(df.sparkSession, f"{path}/_versions", {"folder": folder, "schema": df.schema.json()})
+    return folder
+
+
+def read_versioned_table(spark, path: str) -> DataFrame:
+    """The newest version of a table written with :func:`write_versioned_table`."""
+    import json
+
+    from pyspark.sql import types as T
+
+    from plinth.sinks.records import latest, read_records
+
+    record = latest(read_records(spark, f"{path}/_versions"))
+    if record is None:
+        raise FileNotFoundError(f"no table versions under {path}")
+    schema = T.StructType.fromJson(json.loads(record["schema"]))
+    return spark.read.schema(schema).parquet(record["folder"])

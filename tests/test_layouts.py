@@ -105,3 +105,22 @@ def test_equal_width_and_equal_depth(spark, tmp_out):
     assert [r.part for r in stats] == list(range(10))
     assert all(900 <= r.n <= 1100 for r in stats)
     assert all(stats[i].hi < stats[i + 1].lo for i in range(9))
+
+
+def test_versioned_table_is_replaced_not_appended(spark, tmp_out):
+    from plinth.sinks.writers import read_versioned_table, write_versioned_table
+
+    path = f"{tmp_out}/t"
+    write_versioned_table(spark.range(5), path)
+    write_versioned_table(spark.range(3), path)
+    assert sorted(r.id for r in read_versioned_table(spark, path).collect()) == [0, 1, 2]
+
+
+def test_load_ratings_rerun_replaces_the_table(spark, data_root, tmp_out):
+    import os
+
+    from plinth.plans.ratings_jobs import load_ratings
+
+    folder = os.path.join(data_root, "sf0.001")
+    first = load_ratings(spark, folder, out_dir=f"{tmp_out}/run").count()
+    assert load_ratings(spark, folder, out_dir=f"{tmp_out}/run").count() == first
