@@ -15,12 +15,11 @@ from plinth.operators.layout import (
     Layout,
     assign_range,
     equal_depth_partition,
-    range_bounds,
     range_partition,
     round_robin_assign,
     round_robin_partition,
 )
-from plinth.operators.relational import sort_with_position, with_row_index
+from plinth.operators.relational import sort_with_position
 from plinth.session import run_dir
 from plinth.sinks.writers import (
     export_hits, read_back, read_versioned_table, write_table, write_versioned_table,
