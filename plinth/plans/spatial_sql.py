@@ -153,3 +153,87 @@ SELECT w.window_id, CAST(count(z.zone_id) AS BIGINT) AS zones
 FROM windows_n w LEFT JOIN zones_n z
   ON w.xmin <= z.xmin AND z.xmax <= w.xmax AND w.ymin <= z.ymin AND z.ymax <= w.ymax
 GROUP BY w.window_id"""
+
+
+def _hull_sql(source: str, key: str | None) -> str:
+    """Strict hull corners per group of ``source(key, x, y)``.
+
+    For each x only the lowest (highest) location can be on the lower (upper) chain, and only if
+    it is a strict running minimum (maximum) from the left or the right.  Such a candidate is a
+    corner when every slope to it from candidates on its left is below (above) every slope from
+    it to candidates on its right.
+    """
+    k = key or "0"
+    kc = f"{key}, " if key else ""
+    same = f"q.{key} = c.{key} AND " if key else ""
+    sel = f"{key}, " if key else ""
+
+    def chain(agg, cmp_edge):
+        return f"""(
+  SELECT {sel}x, y FROM (
+    SELECT {sel}x, y,
+           {agg}(y) OVER (PARTITION BY {k} ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lm,
+           {agg}(y) OVER (PARTITION BY {k} ORDER BY x ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS rm
+    FROM (SELECT {kc}x, {agg}(y) AS y FROM src GROUP BY {kc}x) e)
+  WHERE lm IS NULL OR rm IS NULL OR y {cmp_edge} lm OR y {cmp_edge} rm)"""
+
+    low = chain("min", "<")
+    high = chain("max", ">")
+    return f"""WITH src AS (SELECT DISTINCT {kc}x, y FROM {source}),
+low AS {low},
+high AS {high}
+SELECT {sel}x, y FROM low c
+WHERE coalesce((SELECT max((c.y - q.y) / (c.x - q.x)) FROM low q WHERE {same}q.x < c.x), -'inf'::DOUBLE)
+    < coalesce((SELECT min((q.y - c.y) / (q.x - c.x)) FROM low q WHERE {same}q.x > c.x), 'inf'::DOUBLE)
+UNION
+SELECT {sel}x, y FROM high c
+WHERE coalesce((SELECT min((c.y - q.y) / (c.x - q.x)) FROM high q WHERE {same}q.x < c.x), 'inf'::DOUBLE)
+    > coalesce((SELECT max((q.y - c.y) / (q.x - c.x)) FROM high q WHERE {same}q.x > c.x), -'inf'::DOUBLE)"""
+
+
+CONVEX_HULL_CORNERS_SQL = _hull_sql(
+    "(SELECT x, y FROM points WHERE isfinite(x) AND isfinite(y))", None)
+
+WINDOW_HULL_CORNERS_SQL = f"""WITH {_WINDOWS},
+inside AS (
+  SELECT w.window_id, p.x, p.y FROM windows_n w JOIN points p
+    ON isfinite(p.x) AND isfinite(p.y) AND p.x BETWEEN w.xmin AND w.xmax AND p.y BETWEEN w.ymin AND w.ymax),
+hull AS ({_hull_sql("inside", "window_id")})
+SELECT * FROM hull"""
+
+ZONE_HULL_CORNERS_SQL = f"""WITH {_ZONES},
+inside AS (
+  SELECT z.zone_id, p.x, p.y FROM zones_n z JOIN points p
+    ON isfinite(p.x) AND isfinite(p.y) AND p.x BETWEEN z.xmin AND z.xmax AND p.y BETWEEN z.ymin AND z.ymax),
+hull AS ({_hull_sql("inside", "zone_id")})
+SELECT * FROM hull"""
+
+
+def _union_sql(rects: str, key: str | None) -> str:
+    """Outline vertices per group of ``rects(key, xmin, ymin, xmax, ymax)`` by brute force: every
+    point of the grid spanned by the group's edge coordinates, tested on its four quadrants."""
+    kc = f"{key}, " if key else ""
+    on = f"r.{key} = g.{key} AND " if key else ""
+    gk = f"g.{key}, " if key else ""
+    return f"""WITH r AS (SELECT * FROM {rects} WHERE xmax > xmin AND ymax > ymin),
+xs AS (SELECT DISTINCT {kc}xmin AS x FROM r UNION SELECT DISTINCT {kc}xmax FROM r),
+ys AS (SELECT DISTINCT {kc}ymin AS y FROM r UNION SELECT DISTINCT {kc}ymax FROM r),
+g AS (SELECT {"xs." + key + ", " if key else ""}xs.x, ys.y FROM xs JOIN ys ON {"xs." + key + " = ys." + key if key else "TRUE"}),
+q AS (
+  SELECT {gk}g.x, g.y,
+    max(CASE WHEN r.xmin <= g.x AND g.x < r.xmax AND r.ymin <= g.y AND g.y < r.ymax THEN 1 ELSE 0 END) AS ne,
+    max(CASE WHEN r.xmin < g.x AND g.x <= r.xmax AND r.ymin <= g.y AND g.y < r.ymax THEN 1 ELSE 0 END) AS nw,
+    max(CASE WHEN r.xmin <= g.x AND g.x < r.xmax AND r.ymin < g.y AND g.y <= r.ymax THEN 1 ELSE 0 END) AS se,
+    max(CASE WHEN r.xmin < g.x AND g.x <= r.xmax AND r.ymin < g.y AND g.y <= r.ymax THEN 1 ELSE 0 END) AS sw
+  FROM g JOIN r ON {on}r.xmin <= g.x AND g.x <= r.xmax AND r.ymin <= g.y AND g.y <= r.ymax
+  GROUP BY {gk}g.x, g.y)
+SELECT {kc}x, y FROM q WHERE ne + sw <> nw + se"""
+
+
+UNION_VERTICES_SQL = f"WITH {_ZONES}, " + _union_sql("zones_n", None)[len("WITH "):]
+
+WINDOW_UNION_VERTICES_SQL = f"""WITH {_WINDOWS}, {_ZONES},
+inside AS (
+  SELECT w.window_id, z.xmin, z.ymin, z.xmax, z.ymax FROM windows_n w JOIN zones_n z
+    ON w.xmin <= z.xmin AND z.xmax <= w.xmax AND w.ymin <= z.ymin AND z.ymax <= w.ymax),
+""" + _union_sql("inside", "window_id")[len("WITH "):]
