@@ -67,7 +67,11 @@ def _partition_count(points: DataFrame, partitions: int | None) -> int:
 def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame:
     """Closest distinct locations per group (``ks`` non-empty); columns ``ks..., _p`` where
     ``_p`` is the struct ``(d2, x1, y1, x2, y2)``."""
-    locs = pts.select(*ks, "x", "y").distinct()
+    # Distinct locations feed both the bound and the cell join; fixing them once in the shared
+    # checkpoint folder avoids a second shuffle of all points and makes the range partitions
+    # (and so the bound) the same in every task, even after a retry.
+    ensure_checkpoint_dir(pts.sparkSession)
+    locs = pts.select(*ks, "x", "y").distinct().checkpoint(eager=True)
     key_fields = [locs.schema[k] for k in ks]
     bound_schema = T.StructType(key_fields + [T.StructField("_d2", T.DoubleType())])
     local = locs.repartitionByRange(n_parts, *ks, "x").mapInPandas(_local_bounds(ks), bound_schema) \
@@ -81,9 +85,7 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
     bound = spread.join(local, ks, "left").select(
         *ks, F.least(F.col("_far"), F.coalesce(F.col("_d2"), F.col("_far"))).alias("_d2")
     )
-    # The bound depends on how locations fell into range partitions; fix it once so that every
-    # task of the cell join uses the same cell side even after a retry.  Without groups it is a
-    # single number and becomes a literal; with groups it is one row per group, checkpointed.
+    # Without groups the bound is a single number and becomes a literal.
     if ks == [_G]:
         row = bound.first()
         if row is None:
@@ -91,8 +93,7 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
                 "struct<d2:double,x1:double,y1:double,x2:double,y2:double>")).alias("_p")).limit(0)
         located = locs.withColumn("_d2", F.lit(float(row["_d2"])))
     else:
-        ensure_checkpoint_dir(pts.sparkSession)
-        located = locs.join(bound.checkpoint(eager=True), ks, "inner")
+        located = locs.join(bound, ks, "inner")
     side = F.sqrt(F.col("_d2")) * F.lit(_WIDEN)
     cells = located.withColumn("_s", side) \
         .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))
