@@ -55,16 +55,13 @@ def _pair_struct(x1, y1, x2, y2):
     return F.struct(d2.alias("d2"), x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
 
 
-def _partition_count(points: DataFrame, partitions: int | None) -> int:
-    """Range partitions for the bound pass: at least the scan's partition count, so that each
-    partition stays about the size of an input split as the data grows."""
-    if partitions:
-        return partitions
-    shuffle = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, points.rdd.getNumPartitions())
+def _partition_count(points: DataFrame, partitions: int | None) -> int | None:
+    """Range partitions for the bound pass: the caller's number, or ``None`` to let Spark use
+    the session's shuffle partitions and adaptive execution merge the small ones."""
+    return partitions or None
 
 
-def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame:
+def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int | None) -> DataFrame:
     """Closest distinct locations per group (``ks`` non-empty); columns ``ks..., _p`` where
     ``_p`` is the struct ``(d2, x1, y1, x2, y2)``."""
     # Distinct locations feed both the bound and the cell join; fixing them once in the shared
@@ -74,7 +71,8 @@ def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int) -> DataFrame
     locs = pts.select(*ks, "x", "y").distinct().checkpoint(eager=True)
     key_fields = [locs.schema[k] for k in ks]
     bound_schema = T.StructType(key_fields + [T.StructField("_d2", T.DoubleType())])
-    local = locs.repartitionByRange(n_parts, *ks, "x").mapInPandas(_local_bounds(ks), bound_schema) \
+    ranged = locs.repartitionByRange(n_parts, *ks, "x") if n_parts else locs.repartitionByRange(*ks, "x")
+    local = ranged.mapInPandas(_local_bounds(ks), bound_schema) \
         .groupBy(*ks).agg(F.min("_d2").alias("_d2"))
     # Fallback bound per group: distance between its smallest and largest location.
     spread = locs.groupBy(*ks).agg(
