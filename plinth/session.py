@@ -13,7 +13,6 @@ silent write to one machine's disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,10 +89,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh, unique folder for one run of ``job`` (or ``out_dir`` when the caller gives one)."""
+    """A fresh, unique folder name for one run of ``job`` (or ``out_dir`` when the caller gives
+    one).  Nothing is created here: Spark creates the folders it writes into, on any file system."""
     if out_dir:
         return out_dir.rstrip("/")
-    path = f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
