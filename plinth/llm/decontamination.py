@@ -50,22 +50,23 @@ def leaked_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, sh
     hashes = lambda w: _windows(w, shingle_words, lambda x: F.xxhash64(*x))
     sized = items.select("item_id", words(F.col("text")).alias("w")).select(
         "item_id", F.array_distinct(shingles(F.col("w"))).alias("item_set"), F.array_sort(F.array_distinct(hashes(F.col("w")))).alias("values"))
-    sized = sized.where(F.size("values") > 0)
-    class_top = F.pow(F.lit(2), F.floor(F.log2(F.size("values"))) + 1)
+    class_top = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.size("values"), F.lit(1)))) + 1)
     sketch_size = (F.floor(F.lit(1 - containment + 1e-9) * class_top) + 1).cast("int")
     path = run_dir(spark, "benchmark-sketch")
-    sized.select("item_id", F.explode(F.slice("values", F.lit(1), sketch_size)).alias("value")).write.parquet(path)
+    sized.select("item_id", F.explode_outer(F.slice("values", F.lit(1), sketch_size)).alias("value")).write.parquet(path)
     sketch = spark.read.parquet(path)
 
     known = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    split = known.select("doc_id", words(F.col("text")).alias("w"))  # a column of its own, or every window splits the text again
-    hits = split.select("doc_id", F.explode(hashes(F.col("w"))).alias("value")).join(sketch, "value")
+    # The words are a column of their own, and nothing filters on what is made of them before the next
+    # shuffle: a filter would be pushed below that column and split the text again for every window.
+    split = known.select("doc_id", words(F.col("text")).alias("w"))
+    hits = split.select("doc_id", F.explode_outer(hashes(F.col("w"))).alias("value")).join(sketch, "value")
     pairs = hits.select(F.col("doc_id").alias("hit_id"), "item_id").distinct()
     held = known.join(pairs, F.col("doc_id").eqNullSafe(F.col("hit_id"))).join(sized.select("item_id", "item_set"), "item_id")
     checked = held.select("doc_id", "item_id", "item_set", words(F.col("text")).alias("w")).select(
         "doc_id", "item_id", F.size("item_set").alias("item_shingles"), F.size(F.array_intersect("item_set", shingles(F.col("w")))).alias("shared"))
-    return checked.where(F.col("shared") >= F.lit(containment - 1e-9) * F.col("item_shingles")).groupBy("doc_id", "item_id").agg(
-        F.max("shared").alias("shared"), F.max("item_shingles").alias("item_shingles")).withColumn(
+    best = checked.groupBy("doc_id", "item_id").agg(F.max("shared").alias("shared"), F.max("item_shingles").alias("item_shingles"))
+    return best.where(F.col("shared") >= F.lit(containment - 1e-9) * F.col("item_shingles")).withColumn(
         "containment", F.col("shared") / F.col("item_shingles"))
 
 

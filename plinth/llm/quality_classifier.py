@@ -1,8 +1,8 @@
 """Estimate the quality of documents from their text and from the site they come from.
 
 **Document evidence.**  A logistic model is fitted on a bounded sample of labelled documents.  It
-sees how strongly a text uses words that mark rejected documents, and how much of it is symbols or
-immediate repetition.
+sees how strongly a text uses words that mark rejected documents, and how much of it is symbols,
+capitals or immediate repetition.
 
 **Site evidence.**  The estimates of a site's other documents form the site's rate.  Rates are
 shrunk by empirical Bayes: a host toward the whole corpus, a path of a host toward the host.  The
@@ -28,10 +28,13 @@ SAMPLE_ROWS = 20_000
 MARKER_WORDS = 2_000
 #: A marker word must be this many standard deviations more frequent in rejected documents.
 MARKER_DEVIATIONS = 5.0
-SHAPES = ("marks", "symbols", "echoes")
+SHAPES = ("marks", "symbols", "echoes", "capitals")
 
 _SYMBOL = np.zeros(256, bool)
-_SYMBOL[[ord(c) for c in "#*$%&|<>=_{}[]\\^~"]] = True
+_SYMBOL[[ord(c) for c in "#*$%&|<>=_{}[]\\^~!"]] = True
+#: Words are compared without the ASCII marks around them.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
 def _logit(p: Column) -> Column:
@@ -45,7 +48,7 @@ def document_words(sample: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for first, end, data, offsets in pieces(utf8(batch.column(0))):
-                w = Words(data, offsets, lower=True)
+                w = Words(_PLAIN[data], offsets, lower=True)
                 cut = np.cumsum(w.per_doc) - w.per_doc
                 lists, likeness = [], []
                 for a, n in zip(cut, w.per_doc):
@@ -86,7 +89,7 @@ def shapes(docs: DataFrame, markers: tuple[np.ndarray, np.ndarray], others: list
     def run(batches):
         for batch in batches:
             for first, end, data, offsets in pieces(utf8(batch.column(0))):
-                w = Words(data, offsets, lower=True)
+                w = Words(_PLAIN[data], offsets, lower=True)
                 n = end - first
                 marks = np.zeros(n)
                 if len(known):
@@ -98,7 +101,8 @@ def shapes(docs: DataFrame, markers: tuple[np.ndarray, np.ndarray], others: list
                 symbols = np.diff(np.concatenate(([0], np.cumsum(_SYMBOL[data])))[offsets]) / size
                 echo = (w.hash[1:] == w.hash[:-1]) & (w.doc[1:] == w.doc[:-1])
                 echoes = np.bincount(w.doc[1:][echo], minlength=n) / size
-                values = (np.minimum(marks, 20) / 5, np.minimum(symbols, 1), np.minimum(echoes, 1))
+                capital = np.diff(np.concatenate(([0], np.cumsum((data >= 65) & (data <= 90))))[offsets]) / np.maximum(np.diff(offsets), 1)
+                values = (np.minimum(marks, 20) / 5, np.minimum(symbols, 1), np.minimum(echoes, 1), capital)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i + 1).slice(first, n) for i in range(len(others))), *(pa.array(v.astype(float)) for v in values)],
                     [*others, *SHAPES])
