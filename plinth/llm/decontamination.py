@@ -70,6 +70,12 @@ def leaked_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, sh
         "containment", F.col("shared") / F.col("item_shingles"))
 
 
+def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id no leaked item was found for, with all their columns."""
+    leaked = leaked_items(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct()
+    return docs.join(leaked, docs["doc_id"].cast("long").eqNullSafe(leaked.leaked_id), "left_anti")
+
+
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds an item of the table ``benchmark``, with the item."""
     return leaked_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

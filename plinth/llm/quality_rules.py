@@ -123,13 +123,13 @@ def measure(docs: DataFrame) -> DataFrame:
                 m = _measure(data, offsets, langs[first:end], common)
                 lists = [pa.array(list(m[k]), pa.list_(pa.int64())) for k in ("classes", "common")]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), batch.column(2).slice(first, end - first),
+                    [*(batch.column(c).slice(first, end - first) for c in (0, 2, 3)),
                      *(pa.array(m[k], pa.int64()) for k in (*MEASURES, "n_bytes", "n_listed")), *lists],
-                    ["doc_id", "lang", *MEASURES, "n_bytes", "n_listed", "classes", "common"])
+                    ["doc_id", "lang", "text_hash", *MEASURES, "n_bytes", "n_listed", "classes", "common"])
 
     columns = ", ".join(f"{m} long" for m in (*MEASURES, "n_bytes", "n_listed"))
-    return docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string")).mapInArrow(
-        run, f"doc_id long, lang string, {columns}, classes array<long>, common array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, f"doc_id long, lang string, text_hash long, {columns}, classes array<long>, common array<long>")
 
 
 def js_distance(p: str, p_total: str, q: str, q_total: str):
@@ -145,7 +145,8 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, cl
     """Measures, distances and verdict of every row of ``docs``.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    class_distance, common_distance, kept``.  ``base_failed`` marks texts with fewer than
+    class_distance, common_distance, kept,
+    text_hash`` (of the text, to tell apart rows that share an id).  ``base_failed`` marks texts with fewer than
     ``min_words`` words, or with more than ``max_repeat_percent`` of them in repeated triples;
     others are kept unless a distance from the language's reference exceeds its limit in a text
     long enough for it.  A null text has no words.  A null language forms a group of its own; a
@@ -167,7 +168,14 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, cl
     return compared.select(
         "doc_id", *MEASURES, "base_failed", "class_distance", "common_distance",
         (~F.col("base_failed") & ~far("class_distance", class_limit, class_min_words)
-         & ~far("common_distance", common_limit, common_min_words)).alias("kept"))
+         & ~far("common_distance", common_limit, common_min_words)).alias("kept"), "text_hash")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
+    gone = judge(docs).where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
+    same = docs["doc_id"].cast("long").eqNullSafe(gone.gone_id) & (F.xxhash64(docs["text"]) == gone.gone_hash)
+    return docs.join(gone, same, "left_anti")
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

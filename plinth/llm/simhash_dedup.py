@@ -209,6 +209,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marks.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """One row of each component, that of the smallest doc_id, with all its columns; rows without doc_id stay."""
+    later = near_duplicates(docs.where("doc_id is not null")).where("doc_id <> component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id is null"))
+
+
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(documents(spark, data_dir))
