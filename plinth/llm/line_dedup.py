@@ -3,9 +3,9 @@
 The suffixes of all documents, as sequences of lines, are grouped by prefix doubling: groups of
 suffixes that share their first line, then their first 2, 4, 8 ... lines.  A group is an interval of
 the suffix array whose longest common prefix has at least that length; it is named by its earliest
-member.  A suffix whose group has an earlier member starts a repeated run, and deeper groups extend
-the run to its full length.  Suffixes that share nothing more drop out, so rounds get smaller and
-end when no run goes on.
+member.  A suffix whose group has an earlier member starts a repeated stretch.  Stretches of the same
+length that overlap cover a run of any length between.  Suffixes that share nothing more drop out, so
+rounds get smaller and end when no run goes on.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def _named(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text_hash, n_lines, runs`` of the documents with repeated lines.
 
-    ``runs`` are the maximal stretches ``first, end`` (line numbers from 0, end exclusive) covered by
-    repeated runs whose lines have ``min_chars`` characters in all.
+    ``runs`` are the maximal runs ``first, end`` (line numbers from 0, end exclusive) covered by
+    repeated stretches of 1, 2, 4, 8 ... lines that have ``min_chars`` characters in all.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lines = F.transform(F.split("text", "\n", -1), lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
@@ -66,7 +66,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the later copies of repeated line runs deleted from ``text``, and ``removed_lines`` added.
 
-    Earlier means a smaller doc_id, or further up in the same text.  Only runs of at least
+    Earlier means a smaller doc_id, or further up in the same text.  Only stretches of at least
     ``min_chars`` characters are deleted, so short lines that recur by chance stay.  All rows and
     columns stay; a null text stays null, a text that is all repetition becomes empty.  Rows with
     equal doc_id and text count as one document; rows without doc_id come last.

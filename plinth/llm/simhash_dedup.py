@@ -62,14 +62,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint as a signed long) for every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``fp`` (the fingerprint as a signed long) for every row of ``docs``."""
 
     def run(batches):
         for batch in batches:
-            marks = [fingerprint((t or "").encode(), shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(marks, np.uint64).view(np.int64))], ["doc_id", "fp"])
+            marks = [fingerprint((t or "").encode(), shingle_words) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.array(marks, np.uint64).view(np.int64))],
+                                             ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        run, "doc_id long, text_hash long, fp long")
 
 
 def _remainder(values: np.ndarray) -> np.ndarray:
@@ -190,6 +192,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return copies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long")
 
 
+def _components(marks: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """From :func:`fingerprints`: the ``root`` of each ``fp``, and the ``first`` row of each root by doc_id."""
+    distinct = marks.groupBy("fp").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    linked = connected_components(fingerprint_links(distinct, max_bits))
+    rooted = distinct.join(linked, distinct.fp == linked.vertex, "left").select("fp", "first", F.coalesce("root", "fp").alias("root")).checkpoint()
+    return rooted.select("fp", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -200,20 +210,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marks = fingerprints(docs, shingle_words).checkpoint()
-    distinct = marks.groupBy("fp").agg(F.min("doc_id").alias("first_doc"))
-    linked = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = distinct.join(linked, distinct.fp == linked.vertex, "left").select(
-        "fp", "first_doc", F.coalesce("root", "fp").alias("root")).checkpoint()
-    names = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = rooted.join(names, "root").select("fp", "component_id")
+    roots, firsts = _components(marks, max_bits)
+    named = roots.join(firsts, "root").select("fp", F.col("first.doc_id").alias("component_id"))
     return marks.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
-    """One row of each component, that of the smallest doc_id, with all its columns; rows without doc_id stay."""
-    later = near_duplicates(docs.where("doc_id is not null")).where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each component, with all its columns: that of the smallest doc_id; rows without doc_id come last."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    _, firsts = _components(fingerprints(docs, shingle_words).checkpoint(), max_bits)
+    no_id = F.lit(-(1 << 63))  # with the text's hash beside it, no other document is taken for one without id
+    firsts = firsts.select(F.coalesce("first.doc_id", no_id).alias("__first_id"), F.col("first.text_hash").alias("__first_hash"))
+    keyed = docs.withColumns({"__first_id": F.coalesce(F.col("doc_id").cast("long"), no_id), "__first_hash": F.xxhash64("text")})
+    keys = ["__first_id", "__first_hash"]
+    return keyed.join(firsts, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
