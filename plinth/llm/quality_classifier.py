@@ -1,8 +1,8 @@
 """Estimate the quality of documents from their text and from the site they come from.
 
 **Document evidence.**  A logistic model is fitted on a bounded sample of labelled documents.  It
-sees how strongly a text uses words that mark rejected documents, and how much of it is symbols,
-capitals or immediate repetition.
+sees how many words or word beginnings that mark rejected documents a text has, how densely it uses
+them, and how much of it is symbols, capitals or immediate repetition.
 
 **Site evidence.**  The estimates of a site's other documents form the site's rate.  Rates are
 shrunk by empirical Bayes: a host toward the whole corpus, a path of a host toward the host.  The
@@ -28,7 +28,9 @@ SAMPLE_ROWS = 20_000
 MARKER_WORDS = 2_000
 #: A marker word must be this many standard deviations more frequent in rejected documents.
 MARKER_DEVIATIONS = 5.0
-SHAPES = ("marks", "symbols", "echoes", "capitals")
+#: Bytes of a word's beginning, which inflected forms of a word share.
+STEM_BYTES = 6
+SHAPES = ("marks", "density", "symbols", "echoes", "capitals")
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>=_{}[]\\^~!"]] = True
@@ -43,17 +45,18 @@ def _logit(p: Column) -> Column:
 
 
 def document_words(sample: DataFrame) -> DataFrame:
-    """``rejected, likeness, words`` of labelled texts: the distinct word hashes, and a hash that near copies tend to share."""
+    """``rejected, likeness, words`` of labelled texts: the distinct hashes of words
+    and word beginnings, and a hash that near copies tend to share."""
 
     def run(batches):
         for batch in batches:
             for first, end, data, offsets in pieces(utf8(batch.column(0))):
-                w = Words(_PLAIN[data], offsets, lower=True)
+                w = Words(_PLAIN[data], offsets, lower=True, stem=STEM_BYTES)
                 cut = np.cumsum(w.per_doc) - w.per_doc
                 lists, likeness = [], []
                 for a, n in zip(cut, w.per_doc):
                     h = w.hash[a : a + n]
-                    lists.append(np.unique(h).view(np.int64))
+                    lists.append(np.unique(np.concatenate((h, w.stem[a : a + n]))).view(np.int64))
                     runs = mix(h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:]) if n > 2 else h
                     likeness.append(int(runs.min() >> np.uint64(1)) if n else 0)
                 yield pa.RecordBatch.from_arrays(
@@ -86,23 +89,27 @@ def shapes(docs: DataFrame, markers: tuple[np.ndarray, np.ndarray], others: list
     """The columns ``others`` of ``docs`` and the model's inputs, named in ``SHAPES``."""
     known, weights = markers
 
+    def marked(hashes, doc):
+        """Which markers occur in which text, as text * number of markers + marker."""
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        hit = np.flatnonzero(known[place] == hashes)
+        return doc[hit] * len(known) + place[hit]
+
     def run(batches):
         for batch in batches:
             for first, end, data, offsets in pieces(utf8(batch.column(0))):
-                w = Words(_PLAIN[data], offsets, lower=True)
+                w = Words(_PLAIN[data], offsets, lower=True, stem=STEM_BYTES)
                 n = end - first
-                marks = np.zeros(n)
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, w.hash), len(known) - 1)
-                    hit = np.flatnonzero(known[place] == w.hash)
-                    pairs = np.unique(w.doc[hit] * len(known) + place[hit])
-                    marks = np.bincount(pairs // len(known), weights[pairs % len(known)], minlength=n)
                 size = np.maximum(w.per_doc, 1)
+                marks = density = np.zeros(n)
+                if len(known):
+                    uses = np.concatenate([marked(h, w.doc) for h in (w.hash, w.stem)])
+                    marks, density = (np.bincount(u // len(known), weights[u % len(known)], minlength=n) for u in (np.unique(uses), uses))
                 symbols = np.diff(np.concatenate(([0], np.cumsum(_SYMBOL[data])))[offsets]) / size
                 echo = (w.hash[1:] == w.hash[:-1]) & (w.doc[1:] == w.doc[:-1])
                 echoes = np.bincount(w.doc[1:][echo], minlength=n) / size
                 capital = np.diff(np.concatenate(([0], np.cumsum((data >= 65) & (data <= 90))))[offsets]) / np.maximum(np.diff(offsets), 1)
-                values = (np.minimum(marks, 20) / 5, np.minimum(symbols, 1), np.minimum(echoes, 1), capital)
+                values = (np.minimum(marks, 20) / 5, np.minimum(10 * density / size, 5), np.minimum(symbols, 1), np.minimum(echoes, 1), capital)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i + 1).slice(first, n) for i in range(len(others))), *(pa.array(v.astype(float)) for v in values)],
                     [*others, *SHAPES])

@@ -65,9 +65,10 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
 
 class Words:
     """The words of some texts: ``start`` and ``end`` byte positions, ``doc`` (row of the text)
-    and a 64-bit ``hash`` of each, in text order."""
+    and a 64-bit ``hash`` of each, in text order; with ``stem``, also the hash ``stem`` of each
+    word's first bytes, as many as that says."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, stem: int = 0):
         n = len(data)
         inside = np.zeros(n + 2, bool)
         inside[1:-1] = ~_SPACE[data]
@@ -84,8 +85,14 @@ class Words:
         self.doc = np.searchsorted(offsets, self.start, "right") - 1
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE[_LOWER[data] if lower else data] * _power_table("up", n), out=total[1:])
-        value = (total[self.end] - total[self.start]) * _power_table("down", n + 1)[self.start]
-        self.hash = mix(value + (self.end - self.start).astype(np.uint64))
+        scale = _power_table("down", n + 1)[self.start]
+
+        def hashed(end: np.ndarray) -> np.ndarray:
+            return mix((total[end] - total[self.start]) * scale + (end - self.start).astype(np.uint64))
+
+        self.hash = hashed(self.end)
+        if stem:
+            self.stem = hashed(np.minimum(self.end, self.start + stem))
         self.per_doc = np.bincount(self.doc, minlength=len(offsets) - 1).astype(np.int64)
 
 
