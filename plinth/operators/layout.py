@@ -17,14 +17,16 @@ fragment ``i > 0`` is ``(b_i, b_i+1]``.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.relational import with_row_index
-from plinth.sinks.records import latest, new_version, read_records, write_record
+from plinth.sinks.records import new_version, newest_record, write_record
 
 PART = "part"
 MANIFEST = "_manifest"
@@ -83,8 +85,9 @@ class Manifest:
     # Data folders (relative to the layout path) that hold the layout's rows: the build, then
     # one folder per batch insert.
     segments: list[str] = field(default_factory=list)
-    # Rows appended by streaming micro-batches: batch id -> {"segment": folder, "counts": [...]}.
-    # Keyed by batch so that a replayed batch replaces its own entry instead of adding to it.
+    # Rows appended by streaming micro-batches, in order of arrival: "<stream>#<batch id>" ->
+    # {"segment": folder, "counts": [...], "before": rows stored earlier}.  A replayed batch
+    # replaces its own entry; batches of another stream have entries of their own.
     stream: dict = field(default_factory=dict)
     version: str = ""
 
@@ -95,14 +98,13 @@ class Manifest:
             totals = [a + b for a, b in zip(totals, entry["counts"])]
         return totals
 
-    def count_before_batch(self, batch_id: int) -> int:
-        """Rows stored before streaming micro-batch ``batch_id``."""
-        earlier = sum(sum(e["counts"]) for b, e in self.stream.items() if int(b) < batch_id)
-        return int(sum(self.row_counts)) + int(earlier)
+    def count_before_batch(self, entry: str) -> int:
+        """Rows stored before the micro-batch ``entry``; a replayed batch gets the number of its first run."""
+        return self.stream[entry]["before"] if entry in self.stream else self.row_count
 
     @property
     def all_segments(self) -> list[str]:
-        return list(self.segments) + [e["segment"] for _, e in sorted(self.stream.items(), key=lambda kv: int(kv[0]))]
+        return list(self.segments) + [e["segment"] for e in self.stream.values()]
 
     @property
     def row_count(self) -> int:
@@ -118,13 +120,27 @@ class Manifest:
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: Manifest) -> None:
-    """Store a new manifest version (earlier versions stay untouched)."""
-    manifest.version = new_version()
-    write_record(spark, f"{path}/{MANIFEST}", dict(manifest.__dict__))
+    """Store the manifest as the version after the one it was read from (earlier versions stay untouched)."""
+    manifest.version = write_record(spark, f"{path}/{MANIFEST}", dict(manifest.__dict__), manifest.version)
+
+
+def update_manifest(spark: SparkSession, path: str, change: Callable[[Manifest], None]) -> Manifest:
+    """Apply ``change`` to the newest manifest; if another writer comes first, apply it to theirs."""
+    while True:
+        manifest = read_manifest(spark, path)
+        change(manifest)
+        if manifest.kind == "round_robin":
+            manifest.next_part = manifest.row_count % manifest.num_parts
+        try:
+            write_manifest(spark, path, manifest)
+            return manifest
+        except AnalysisException as err:
+            if "PATH_ALREADY_EXISTS" not in str(err):
+                raise
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
-    record = latest(read_records(spark, f"{path}/{MANIFEST}"))
+    record = newest_record(spark, f"{path}/{MANIFEST}")
     if record is None:
         raise FileNotFoundError(f"no layout manifest under {path}")
     return Manifest.from_record(record)
@@ -136,9 +152,14 @@ def fragment_counts(df: DataFrame, n: int) -> list[int]:
     return [int(got.get(i, 0)) for i in range(n)]
 
 
+def segment_name(prefix: str) -> str:
+    """A new data folder's name.  It has the form of a partition, so one scan reads all folders."""
+    return f"segment={prefix}-{new_version()}"
+
+
 def _write_segment(df: DataFrame, path: str, prefix: str) -> str:
     """Write rows carrying ``part`` into a new data folder of the layout; returns its name."""
-    segment = f"{prefix}-{new_version()}"
+    segment = segment_name(prefix)
     df.write.mode("errorifexists").partitionBy(PART).parquet(f"{path}/{segment}")
     return segment
 
@@ -156,10 +177,7 @@ class Layout:
         m = read_manifest(spark, path)
         folders = [f"{path}/{s}" for s in m.all_segments]
         cols = [f.name for f in m.schema.fields]
-        parts = [spark.read.schema(m.schema).parquet(f).select(*cols) for f in folders]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = spark.read.schema(m.schema).option("basePath", path).parquet(*folders).select(*cols)
         return cls(path, m, rows)
 
     def label(self, prefix: str) -> Column:
@@ -202,12 +220,12 @@ class Layout:
         segment = _write_segment(new_rows.select(*cols), self.path, "append")
         stored = spark.read.schema(self.manifest.schema).parquet(f"{self.path}/{segment}")
         added = fragment_counts(stored, self.manifest.num_parts)
-        m = read_manifest(spark, self.path)
-        m.segments = list(m.segments) + [segment]
-        m.row_counts = [a + b for a, b in zip(m.row_counts, added)]
-        if m.kind == "round_robin":
-            m.next_part = m.row_count % m.num_parts
-        write_manifest(spark, self.path, m)
+
+        def change(m: Manifest) -> None:
+            m.segments = list(m.segments) + [segment]
+            m.row_counts = [a + b for a, b in zip(m.row_counts, added)]
+
+        update_manifest(spark, self.path, change)
         return Layout.open(spark, self.path)
 
 
@@ -287,11 +305,12 @@ def equal_depth_partition(df: DataFrame, column: str, n: int, path: str, rel_err
 
     The cut values come from Spark's distributed quantile sketch, so no sort is needed.  The
     layout is a range layout with bounds ``[-inf, cut_1, ..., cut_n-1, +inf]``: rows with equal
-    values share a fragment and every fragment is an ordered range of the column.
+    values share a fragment and every fragment is an ordered range of the column.  A column
+    without values gives a single empty fragment.
     """
     cuts = equal_depth_bounds(df, column, n, rel_error)
     bounds = [float("-inf")] + cuts + [float("inf")]
-    return _write_layout(assign_range(df, column, bounds), path, Manifest("range", column, n, bounds))
+    return _write_layout(assign_range(df, column, bounds), path, Manifest("range", column, len(bounds) - 1, bounds))
 
 
 def round_robin_assign(df: DataFrame, n: int, order: list[Column], start: int = 0) -> DataFrame:

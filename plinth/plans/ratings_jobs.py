@@ -15,6 +15,7 @@ from plinth.operators.layout import (
     Layout,
     assign_range,
     equal_depth_partition,
+    read_manifest,
     range_partition,
     round_robin_assign,
     round_robin_partition,
@@ -201,8 +202,9 @@ def insert_range(layout: Layout, new_rows: DataFrame, staging: str) -> DataFrame
 
 
 def insert_round_robin(layout: Layout, new_rows: DataFrame, order: list[Column], staging: str) -> DataFrame:
-    """Append rows to a round-robin layout, continuing the rotation at the manifest's next fragment."""
-    assigned = round_robin_assign(new_rows, layout.manifest.num_parts, order, start=layout.manifest.next_part)
+    """Append rows to a round-robin layout, continuing the rotation at the newest manifest's next fragment."""
+    newest = read_manifest(new_rows.sparkSession, layout.path)
+    assigned = round_robin_assign(new_rows, newest.num_parts, order, start=newest.next_part)
     write_table(assigned, staging)
     staged = read_back(assigned, staging)
     layout.append(staged)

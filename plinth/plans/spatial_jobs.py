@@ -37,10 +37,6 @@ from plinth.sources.tables import read_table
 # The fixed query window of the single-window jobs: x in [-30, 45], y in [10, 50].
 DEFAULT_WINDOW = Window.from_corners(-30.0, 10.0, 45.0, 50.0)
 
-# Query window tables hold a small fixed set of rectangles; above this many rows they are not
-# treated as small (and are joined like zones).
-SMALL_WINDOW_TABLE = 10_000
-
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_rects(read_table(spark, data_dir, "zones"), "zone_id")

@@ -65,7 +65,7 @@ def export_table_text_purchases(spark: SparkSession, data_dir: str, out_dir: str
     purchases = read_table(spark, data_dir, "purchases")
     lines = purchases.select(table_line(purchases).alias("line"))
     lines.write.mode("errorifexists").text(f"{out}/lines")
-    return spark.read.schema("line string").text(f"{out}/lines")
+    return lines  # not read back: a string may hold line breaks
 
 
 def sort_and_join_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

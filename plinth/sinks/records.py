@@ -3,7 +3,7 @@
 Manifests and stream commit records are small JSON documents.  Each new version is written to its
 own new folder (``<folder>/<version>``) and readers pick the newest, so updating metadata never
 deletes or rewrites an earlier file and a crash mid-write leaves the previous version intact.
-Versions sort by creation time.
+Versions are numbered in order, whatever the clocks of the writing machines say.
 """
 
 from __future__ import annotations
@@ -12,17 +12,35 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def new_version() -> str:
-    """A unique, time-ordered version name."""
+    """A unique name for a new data folder."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_record(spark: SparkSession, folder: str, record: dict) -> str:
-    """Write ``record`` as a new version under ``folder``; returns the version name."""
-    version = record.get("version") or new_version()
+def newest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The newest record under ``folder``; only this one reaches the driver."""
+    try:
+        lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    except AnalysisException as err:  # a folder that does not exist yet holds no records
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    newest = lines.agg(F.max_by("value", "_metadata.file_path")).first()[0]
+    return json.loads(newest) if newest else None
+
+
+def write_record(spark: SparkSession, folder: str, record: dict, after: str | None = None) -> str:
+    """Write ``record`` as the version that follows ``after`` (default: the newest); returns its name.
+
+    Fails with ``PATH_ALREADY_EXISTS`` if another writer has written that version meanwhile.
+    """
+    after = after or (newest_record(spark, folder) or {}).get("version", "0")
+    version = f"{int(after.split('-')[0]) + 1:013d}"
     record = dict(record, version=version)
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(f"{folder}/{version}")
@@ -40,10 +58,6 @@ def read_records(spark: SparkSession, folder: str) -> list[dict]:
     return [json.loads(r[0]) for r in lines if r[0].strip()]
 
 
-def latest(records: list[dict]) -> dict | None:
-    return max(records, key=lambda r: r["version"]) if records else None
-
-
 def latest_by(records: list[dict], key: str) -> dict:
     """Newest record for every value of ``key``."""
     out: dict = {}

@@ -111,9 +111,9 @@ def read_versioned_table(spark, path: str) -> DataFrame:
 
     from pyspark.sql import types as T
 
-    from plinth.sinks.records import latest, read_records
+    from plinth.sinks.records import newest_record
 
-    record = latest(read_records(spark, f"{path}/_versions"))
+    record = newest_record(spark, f"{path}/_versions")
     if record is None:
         raise FileNotFoundError(f"no table versions under {path}")
     schema = T.StructType.fromJson(json.loads(record["schema"]))

@@ -68,6 +68,20 @@ def test_round_robin_sizes_and_next_part(spark, tmp_out):
     assert reopened.manifest.next_part == 2 and reopened.manifest.row_count == 12
 
 
+def test_repeated_inserts_go_on_with_the_rotation(spark, tmp_out):
+    lay = round_robin_partition(_vals(spark, [0.5] * 5), 5, [F.col("id")], f"{tmp_out}/rr", "rating")
+    for i in range(3):  # all through the layout as it was first opened
+        insert_round_robin(lay, _vals(spark, [1.0, 2.0]), [F.col("id")], f"{tmp_out}/ins{i}")
+    reopened = Layout.open(spark, lay.path)
+    assert reopened.manifest.fragment_counts == [3, 2, 2, 2, 2] and reopened.rows.count() == 11
+    assert _formatted_plan(reopened.rows).count("Scan parquet") == 2  # one node, listed in the tree and below it
+
+
+def test_column_without_values_gives_an_empty_layout(spark, tmp_out):
+    lay = equal_depth_partition(_vals(spark, [None, None]), "rating", 10, f"{tmp_out}/d")
+    assert [r.row_count for r in lay.manifest_frame(spark).collect()] == [0]
+
+
 def test_layout_queries_return_each_row_once_per_layout(spark, tmp_out):
     df = _vals(spark, [1.5, 3.5, 4.5, None, 6.0]).selectExpr("id", "id AS userid", "id * 10 AS movieid", "rating")
     rng = range_partition(df, "rating", 5, 0.0, 5.0, f"{tmp_out}/r")

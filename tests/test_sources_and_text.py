@@ -106,3 +106,19 @@ def test_business_record_with_mistyped_field_keeps_its_document(spark):
     assert [(r.doc_id, r.record_pos, r.business_id) for r in rows] == [(1, 0, "a"), (1, 1, None), (1, 2, "c")]
     assert rows[0].review_count == 7 and rows[0].latitude is None
     assert rows[2].is_open is False and rows[2].categories is None
+
+
+def test_line_breaks_inside_fields_are_rejected(spark):
+    # made-up lines with stray carriage returns and line feeds
+    ratings = parse_rating_lines(_lines(spark, ["1::2::3.5::100\r\r", "1::2\r::3.5::100", "1::2::3.5\n::100"]))
+    assert ratings.rows.count() == 0 and ratings.rejects.count() == 3
+    points = parse_point_lines(_lines(spark, ["1\r,2.5,3", "1,2.5\n,3", "1,2.5,3\r\r"]))
+    assert points.rows.count() == 0 and points.rejects.count() == 3
+
+
+def test_text_export_keeps_one_row_for_a_string_with_a_line_break(spark, tmp_out):
+    from plinth.plans.table_jobs import export_table_text_purchases
+
+    spark.createDataFrame([(1, "F\nO"), (2, None)], "purchase_id long, status string").write.parquet(f"{tmp_out}/purchases.parquet")
+    got = sorted(r.line for r in export_table_text_purchases(spark, tmp_out, f"{tmp_out}/out").collect())
+    assert len(got) == 2 and "F\nO" in got[0]
