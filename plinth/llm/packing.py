@@ -8,6 +8,8 @@ time (:func:`write_by_length`).
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from plinth.llm.jobs import documents, tokenizer_file
 
 #: Distinct words remembered by a task; the memory is emptied when full, which changes no result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -41,6 +43,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
     def pack(batches):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; more threads only take memory
         encoder = Tokenizer.from_str(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
         known: dict[bytes, bytes] = {}
@@ -51,8 +54,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
                 new = list({w for words in texts for w in words if w not in known})
-                for at in range(0, len(new), 10_000):
-                    part = new[at : at + 10_000]
+                for at in range(0, len(new), 2_000):
+                    part = new[at : at + 2_000]
                     for word, coded in zip(part, encoder.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                         known[word] = np.array(coded.ids, "<u4").tobytes()
                 out = []

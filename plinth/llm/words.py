@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Batches are cut so that one piece holds about this many bytes; a longer text is a piece alone.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _SPACE = np.zeros(256, bool)
