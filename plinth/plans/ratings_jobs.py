@@ -268,3 +268,22 @@ def equal_depth_partition_ratings(spark: SparkSession, data_dir: str, n: int = 1
     ratings = read_table(spark, data_dir, "ratings").select("userid", "movieid", "rating", "ts")
     layout = equal_depth_partition(ratings, "ts", n, f"{out}/layout")
     return layout.rows.select("userid", "movieid", "rating", "ts", PART)
+
+
+def equal_depth_manifest(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Time bounds and row count of each of the ``n`` fragments of the equal-depth ratings layout.
+
+    Inner bounds and counts come from the layout's manifest, not from its rows.  The layout itself is
+    open at both ends, so the outer bounds are the table's first and last time.  Without ratings all
+    bounds are null and all counts 0.
+    """
+    out = run_dir(spark, "equal_depth_manifest", out_dir)
+    ratings = read_table(spark, data_dir, "ratings").select("userid", "movieid", "rating", "ts")
+    manifest = equal_depth_partition(ratings, "ts", n, f"{out}/layout").manifest
+    first, last = ratings.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        rows = [(i, None, None, 0) for i in range(n)]
+    else:
+        bounds = [first, *(int(b) for b in manifest.bounds[1:-1]), last]
+        rows = [(i, bounds[i], bounds[i + 1], c) for i, c in enumerate(manifest.fragment_counts)]
+    return spark.createDataFrame(rows, "part int, lo bigint, hi bigint, row_count bigint")

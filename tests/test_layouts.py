@@ -138,3 +138,18 @@ def test_load_ratings_rerun_replaces_the_table(spark, data_root, tmp_out):
     folder = os.path.join(data_root, "sf0.001")
     first = load_ratings(spark, folder, out_dir=f"{tmp_out}/run").count()
     assert load_ratings(spark, folder, out_dir=f"{tmp_out}/run").count() == first
+
+
+def test_equal_depth_manifest_matches_the_rows(spark, tmp_out):
+    from plinth.plans.ratings_jobs import equal_depth_manifest
+
+    rows = spark.range(3000).selectExpr("id as userid", "id as movieid", "1.5D as rating", "id * 7 % 2900 as ts")
+    for name, table in (("some", rows), ("none", rows.limit(0))):
+        table.write.parquet(f"{tmp_out}/{name}/ratings.parquet")
+        got = equal_depth_manifest(spark, f"{tmp_out}/{name}", out_dir=f"{tmp_out}/{name}-out").orderBy("part").collect()
+        assert [r.part for r in got] == list(range(10)) and sum(r.row_count for r in got) == table.count()
+        times = [r.ts for r in table.collect()]
+        for r in got if times else ():
+            assert r.row_count == sum((r.lo <= t if r.part == 0 else r.lo < t) and t <= r.hi for t in times)
+            assert 270 <= r.row_count <= 330
+    assert {(r.lo, r.hi) for r in got} == {(None, None)}
