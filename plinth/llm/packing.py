@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from plinth.llm.jobs import documents, tokenizer_file
 
 #: Distinct words remembered by a task; the memory is emptied when full, which changes no result.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 400_000
+#: Words are encoded in lines of many, with this word between them; words that hold it go alone.
+BETWEEN = "|"
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -27,6 +29,25 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(longest.bit_length() - 2, -1, -1) if rest >> b & 1]
 
 
+def encode_words(encoder, words: list[str]) -> list[bytes]:
+    """The ids of each word, as little-endian 32-bit numbers, under a ``tokenizers`` vocabulary
+    that treats white space as a word border and drops it."""
+    border = encoder.encode(BETWEEN, add_special_tokens=False).ids
+    together = [i for i, w in enumerate(words) if BETWEEN not in w] if len(border) == 1 else []
+    lines = [together[at : at + 100] for at in range(0, len(together), 100)]
+    lines += [[i] for i in sorted(set(range(len(words))) - set(together))]
+    texts = [f" {BETWEEN} ".join([words[i] for i in line]) for line in lines]
+    out = [b""] * len(words)
+    for line, coded in zip(lines, encoder.encode_batch_fast(texts, add_special_tokens=False)):
+        ids = np.array(coded.ids, "<u4")
+        ends = [*(4 * np.flatnonzero(ids == border[0])).tolist(), 4 * len(ids)] if len(line) > 1 else [4 * len(ids)]
+        packed, start = ids.tobytes(), 0
+        for i, end in zip(line, ends, strict=True):
+            out[i] = packed[start:end]
+            start = end + 4
+    return out
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: int = 2048,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every document into sequences: ``doc_id, start, length, ids, doc_tokens, sequence_id,
@@ -54,10 +75,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
                 new = list({w for words in texts for w in words if w not in known})
-                for at in range(0, len(new), 2_000):
-                    part = new[at : at + 2_000]
-                    for word, coded in zip(part, encoder.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                        known[word] = np.array(coded.ids, "<u4").tobytes()
+                for at in range(0, len(new), 5_000):
+                    part = new[at : at + 5_000]
+                    known.update(zip(part, encode_words(encoder, [w.decode() for w in part])))
                 out = []
                 for doc_id, words in zip(rows.column(0).to_pylist(), texts):
                     ids = b"".join(map(known.__getitem__, words)) + end
