@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.session import ensure_checkpoint_dir
+from plinth.session import ensure_checkpoint_dir, run_dir
 
 _PID, _MID, _TB = "_pid", "_mid", "_tb"
 
@@ -66,58 +66,66 @@ def unique_right_names(left_cols: list[str], right_cols: list[str], suffix: str
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              suffix: str = "_2", hot_share: float | None = None) -> DataFrame:
+              suffix: str = "_2", split_hot_keys: bool = False) -> DataFrame:
     """Inner equi-join: left columns, then right columns; the right key and every clashing right
     column get ``suffix`` (repeated until unique).  NULL keys never match.
 
-    Spark chooses broadcast or sort-merge by size; with ``hot_share`` the join is salted for keys
-    holding more than that share of the right side (see :func:`salted_join`).
+    Spark chooses broadcast or sort-merge by size; with ``split_hot_keys`` the pairs of
+    frequent keys are spread over several tasks (see :func:`salted_join`).
     """
     names = unique_right_names(left.columns, right.columns, suffix, always=(right_key,))
     r = right.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     rk = names[right_key]
-    if hot_share is not None:
-        return salted_join(left, r, left_key, rk, hot_share=hot_share).select(*left.columns, *names.values())
+    if split_hot_keys:
+        return salted_join(left, r, left_key, rk).select(*left.columns, *names.values())
     joined = left.join(r, F.col(left_key) == F.col(rk), "inner")
     return joined.select(*[left[c] for c in left.columns], *[r[n] for n in names.values()])
 
 
-SALT_BUCKETS = 64
-HOT_KEY_LIMIT = 1000
+#: Rows of one key and side that may meet in one task; a join block makes at most the square of it in pairs.
+BLOCK_ROWS = 1000
 
 
-def hot_keys(df: DataFrame, key: str, share: float, limit: int = HOT_KEY_LIMIT) -> list:
-    """Keys holding more than ``share`` of the rows of ``df``, most frequent first.
+def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``_key, _left_parts, _right_parts``: into how many parts each side's rows of a hot key are cut.
 
-    At most ``1 / share`` keys can qualify, so the list is small by construction; it is
-    collected once so that both sides of a salted join see exactly the same hot keys, even if a
-    stage is recomputed after a lost executor.
+    A key is hot if one side has more than ``block_rows`` rows of it.  The table is written first:
+    both sides of a join then see the same parts, even if a stage runs again after a lost executor,
+    and Spark knows its size and broadcasts it only while it is small.
     """
-    total = df.count()
-    floor_rows = max(1, int(total * share))
-    cap = min(limit, int(1 / share) + 1)
-    rows = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > floor_rows).orderBy(F.desc("_n"), F.col(key)).limit(cap).collect()
-    return [r[0] for r in rows]
-
-
-def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                hot_share: float = 0.001, buckets: int = SALT_BUCKETS,
-                right_salt: Column | None = None) -> DataFrame:
-    """Inner equi-join that splits hot keys of the right side over ``buckets`` tasks.
-
-    Right rows of a hot key get a salt from a hash of the whole row (``right_salt`` overrides);
-    left rows of a hot key are replicated once per salt.  Other keys use salt 0 on both sides,
-    so they cost nothing extra.
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sizes = left.select(F.col(left_key).alias("_key"), one.alias("_l"), none.alias("_r")).union(
+        right.select(F.col(right_key), none, one)).where("_key is not null").groupBy("_key").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    parts = lambda rows: F.greatest(F.ceil(F.col(rows) / block_rows), F.lit(1)).cast("int")
+    path = run_dir(left.sparkSession, "hot-keys")
+    sizes.where(F.greatest("_l", "_r") > block_rows).select("_key", parts("_l").alias("_left_parts"), parts("_r").alias("_right_parts")) \
+        .write.parquet(path)
+    return left.sparkSession.read.parquet(path)
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, block_rows: int = BLOCK_ROWS,
+                left_salt: Column | None = None, right_salt: Column | None = None) -> DataFrame:
+    """Inner equi-join that cuts the pairs of hot keys into blocks, spread over the tasks.
+
+    Both sides of a hot key are cut into parts of about ``block_rows`` rows by a hash of the row
+    (``left_salt`` and ``right_salt`` override what is hashed), and every left part meets every right
+    part in a block of its own.  So a key is split by the pairs it makes, not only by its rows.  Other
+    keys have one part on both sides and cost nothing extra.
     """
     if left_key == right_key:
         raise ValueError("rename one side's key before a salted join")
-    hot = hot_keys(right, right_key, hot_share)
-    if not hot:
+    hot = hot_keys(left, right, left_key, right_key, block_rows)
+    if hot.isEmpty():
         return left.join(right, left[left_key] == right[right_key], "inner")
-    salt = right_salt if right_salt is not None else F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
-    r = right.withColumn("_salt", F.when(F.col(right_key).isin(hot), F.pmod(salt, F.lit(buckets))).otherwise(F.lit(0)))
-    l = left.withColumn("_salt", F.explode(
-        F.when(F.col(left_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
-    j = l.join(r, (l[left_key] == r[right_key]) & (l["_salt"] == r["_salt"]), "inner")
-    return j.drop(l["_salt"]).drop(r["_salt"])
+
+    def cut(side: DataFrame, key: str, salt: Column | None, own: str, other: str) -> DataFrame:
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in side.columns]) if salt is None else salt
+        parts = lambda name: F.coalesce(F.col(name), F.lit(1))
+        named = side.withColumn("_row", row).join(hot, F.col(key) == F.col("_key"), "left")
+        return named.select(*[F.col(f"`{c}`") for c in side.columns], F.pmod("_row", parts(own)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), parts(other) - 1)).alias(other))
+
+    l = cut(left, left_key, left_salt, "_left_parts", "_right_parts")
+    r = cut(right, right_key, right_salt, "_right_parts", "_left_parts")
+    same = (l[left_key] == r[right_key]) & (l["_left_parts"] == r["_left_parts"]) & (l["_right_parts"] == r["_right_parts"])
+    return l.join(r, same, "inner").select(*[l[f"`{c}`"] for c in left.columns], *[r[f"`{c}`"] for c in right.columns])

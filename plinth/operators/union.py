@@ -69,7 +69,7 @@ def union_vertices(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) ->
     )).alias("c")).select(*ks, "c.x", "c.y")
 
     cand = corners.unionByName(crossings).distinct()
-    cover = point_rect_pairs(cand, r, keys=ks, grid=grid, rect_count=n)
+    cover = point_rect_pairs(cand, r, keys=ks, grid=grid, rect_count=n, spread=False)
     x, y = F.col("x"), F.col("y")
     flags = cover.groupBy(*ks, "x", "y").agg(
         F.max(((x < F.col("xmax")) & (y < F.col("ymax"))).cast("int")).alias("ne"),

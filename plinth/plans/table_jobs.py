@@ -13,8 +13,6 @@ from plinth.session import run_dir
 from plinth.sinks.writers import export_table_text, read_back, write_table
 from plinth.sources.tables import read_table
 
-# A key holding more than this share of the purchases is split over several tasks in the join.
-HOT_KEY_SHARE = 0.01
 
 
 def equal_width_partition_balance(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -45,7 +43,7 @@ def parallel_sort_accounts(spark: SparkSession, data_dir: str, out_dir: str | No
 def join_accounts_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
     purchases = read_table(spark, data_dir, "purchases")
-    return equi_join(accounts, purchases, "account_id", "account_id", hot_share=HOT_KEY_SHARE)
+    return equi_join(accounts, purchases, "account_id", "account_id", split_hot_keys=True)
 
 
 def parallel_join_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,14 +47,13 @@ def export_pairs(df: DataFrame, path: str, left: str = "left_line", right: str =
 
 
 def export_ids(df: DataFrame, id_col: str, path: str, mode: str = "errorifexists") -> None:
-    """One id per line, ascending."""
-    df.select(F.col(id_col).cast("string").alias("value"), F.col(id_col).alias("_k")) \
-        .orderBy("_k").select("value").write.mode(mode).text(path)
+    """One id per line, in no set order."""
+    df.select(F.col(id_col).cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def export_counts(df: DataFrame, id_col: str, count_col: str, path: str, mode: str = "errorifexists") -> None:
-    """``id,count`` lines ordered by id."""
-    df.orderBy(id_col).select(
+    """``id,count`` lines, in no set order."""
+    df.select(
         F.concat_ws(",", F.col(id_col).cast("string"), F.col(count_col).cast("string")).alias("value")
     ).write.mode(mode).text(path)
 
@@ -62,7 +61,7 @@ def export_counts(df: DataFrame, id_col: str, count_col: str, path: str, mode: s
 def export_id_lists(df: DataFrame, id_col: str, list_col: str, path: str, mode: str = "errorifexists") -> None:
     """``id,member,member,...`` lines; an empty list gives just the id."""
     members = F.transform(F.col(list_col), lambda v: v.cast("string"))
-    df.orderBy(id_col).select(
+    df.select(
         F.concat_ws(",", F.col(id_col).cast("string"), members).alias("value")
     ).write.mode(mode).text(path)
 

@@ -26,7 +26,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     left = spark.createDataFrame([(i, f"l{i}") for i in range(20)], "lk long, lv string")
     right = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 20).alias("rk"),
                                         F.col("id").alias("rid"))
-    salted = salted_join(left, right, "lk", "rk", hot_share=0.05)
+    salted = salted_join(left, right, "lk", "rk", block_rows=100)
     plain = left.join(right, F.col("lk") == F.col("rk"))
     assert sorted(salted.select("lk", "rid").collect()) == sorted(plain.select("lk", "rid").collect())
 
@@ -44,6 +44,6 @@ def test_tagged_join_with_three_tags_and_repeated_lines(spark):
     # made-up mixed-relation lines with three tags and a repeated line
     lines = ["A,k,1", "B,k,2", "C,k,3", "C,k,3", "B,kk,4"]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
-    pairs = tagged_join(parse_tagged_lines(df).rows, hot_share=0.2).collect()
+    pairs = tagged_join(parse_tagged_lines(df).rows, block_rows=1).collect()
     assert sorted((p.left_tag, p.right_tag, p.left_line_id, p.right_line_id) for p in pairs) == [
         ("A", "B", 0, 1), ("A", "C", 0, 2), ("A", "C", 0, 3), ("B", "C", 1, 2), ("B", "C", 1, 3)]

@@ -8,7 +8,7 @@ from plinth.operators.hull import convex_hull
 from plinth.operators.pairs import closest_distinct_pair, closest_pair
 from plinth.operators.spatial import count_points, spatial_pairs
 from plinth.operators.tagged import tagged_join
-from plinth.operators.relational import equi_join
+from plinth.operators.relational import equi_join, hot_keys, salted_join
 
 
 def _skewed_points(spark, n=3000):
@@ -50,7 +50,7 @@ def test_join_with_a_key_holding_a_third_of_the_rows(spark):
     purchases = spark.range(0, 6000).select(
         F.col("id").alias("purchase_id"),
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 60).alias("account_id"))
-    joined = equi_join(accounts, purchases, "account_id", "account_id", hot_share=0.01)
+    joined = equi_join(accounts, purchases, "account_id", "account_id", split_hot_keys=True)
     plain = accounts.join(purchases, "account_id")
     assert joined.count() == plain.count()
     assert joined.where("account_id = 7").count() == purchases.where("account_id = 7").count()
@@ -61,7 +61,36 @@ def test_tagged_join_with_a_hot_key(spark):
     lines = [(i, f"{'R' if i % 2 else 'S'}, {777 if i % 3 == 0 else i}, x") for i in range(900)]
     df = spark.createDataFrame(lines, "line_id long, line string")
     from plinth.sources.lines import parse_tagged_lines
-    pairs = tagged_join(parse_tagged_lines(df).rows, hot_share=0.01)
+    pairs = tagged_join(parse_tagged_lines(df).rows, block_rows=50)
     hot_r = sum(1 for i, _ in lines if i % 3 == 0 and i % 2)
     hot_s = sum(1 for i, _ in lines if i % 3 == 0 and not i % 2)
     assert pairs.where("join_key = '777'").count() == hot_r * hot_s
+
+
+def test_pairs_of_a_hot_key_are_spread_over_tasks(spark):
+    left = spark.range(400).select(F.lit(5).alias("lk"), F.col("id").alias("a"))
+    right = spark.range(600).select(F.lit(5).alias("rk"), F.col("id").alias("b"))
+    pairs = salted_join(left, right, "lk", "rk", block_rows=50)
+    blocks = hot_keys(left, right, "lk", "rk", block_rows=50).collect()
+    assert [tuple(b) for b in blocks] == [(5, 8, 12)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == 400 * 600 and len(sizes) > 4 and max(sizes) < sum(sizes) / 2
+    assert pairs.distinct().count() == 400 * 600
+
+
+def test_planning_a_hull_runs_no_job_of_its_input(spark):
+    joined = spark.range(100).withColumnRenamed("id", "g").join(
+        spark.range(1000).select((F.col("id") % 100).alias("g"), F.col("id").cast("double").alias("x"), F.rand(1).alias("y")).repartition(5), "g")
+    spark.sparkContext.setJobGroup("plan a hull", "")
+    try:
+        hull = convex_hull(joined, ("g",))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan a hull")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert hull.select("g").distinct().count() == 100
