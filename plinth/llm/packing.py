@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plinth.llm.jobs import documents, tokenizer_file
 
 #: Distinct words remembered by a task; the memory is emptied when full, which changes no result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Words are encoded in lines of many, with this word between them; words that hold it go alone.
 BETWEEN = "|"
 
