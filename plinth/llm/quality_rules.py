@@ -2,9 +2,11 @@
 
 Two checks decide.  Plain rules reject a text with too few words or with mostly repeated word
 triples.  Then two histograms of the text -- classes of characters, and common words of its
-language -- are compared with the language's reference histograms by Jensen-Shannon distance.  The
-references are the sums of the histograms of all documents of the language in the corpus.  Short
-texts have noisy histograms, so each comparison has a minimum length, below which it is skipped.
+language -- are compared with the language's reference histograms by Jensen-Shannon distance.  A
+reference holds the median share of each class or word over the distinct texts of the language that
+pass the plain rules.  So neither copies nor long texts move it, nor does any junk that makes up less
+than half of these texts.  Short texts have noisy histograms, so each comparison has a minimum length,
+below which it is skipped.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ COMMON_WORDS = {
 #: marks, symbols, other punctuation, and everything beyond ASCII.
 CLASSES = ("lower", "capital", "digit", "space", "sentence", "symbol", "mark", "other")
 SYMBOLS = "#*$%&|<>"
+#: Medians are taken of shares in whole steps of one in this many, so few values need counting.
+STEPS = 1000
 
 _CLASS = np.full(256, CLASSES.index("mark"), np.int64)
 _CLASS[97:123] = CLASSES.index("lower")
@@ -140,6 +144,19 @@ def js_distance(p: str, p_total: str, q: str, q_total: str):
     return F.when((F.col(p_total) > 0) & (F.col(q_total) > 0), F.sqrt(F.greatest(spread, F.lit(0.0))))
 
 
+def typical_texts(measured: DataFrame) -> DataFrame:
+    """Reference histograms ``ref_classes`` and ``ref_common`` of each ``ref_lang`` with their totals
+    ``ref_bytes`` and ``ref_listed``, from the rows of ``measured`` that are not ``base_failed``."""
+    shares = lambda c, total: F.transform(c, lambda x: F.round(STEPS * x / F.nullif(F.col(total), F.lit(0))).cast("int")).alias(c)
+    texts = measured.where("not base_failed").select(
+        F.col("lang").alias("ref_lang"), "text_hash", shares("classes", "n_bytes"), shares("common", "n_listed")).distinct()
+    medians = lambda c, n: F.array(*(F.percentile(F.col(c)[i], 0.5) for i in range(n)))
+    total = lambda c: F.aggregate(c, F.lit(0.0), lambda s, x: s + x)
+    return texts.groupBy("ref_lang").agg(
+        medians("classes", len(CLASSES)).alias("ref_classes"), medians("common", N_COMMON + 1).alias("ref_common")).withColumns(
+        {"ref_bytes": total("ref_classes"), "ref_listed": total("ref_common")})
+
+
 def judge(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, class_limit: float = 0.25,
           class_min_words: int = 100, common_limit: float = 0.28, common_min_words: int = 100) -> DataFrame:
     """Measures, distances and verdict of every row of ``docs``.
@@ -150,18 +167,16 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, cl
     ``min_words`` words, or with more than ``max_repeat_percent`` of them in repeated triples;
     others are kept unless a distance from the language's reference exceeds its limit in a text
     long enough for it.  A null text has no words.  A null language forms a group of its own; a
-    language without a word list is judged by character classes alone.  Repeated rows are judged
-    one by one; an empty table gives an empty result.
+    language without a word list is judged by character classes alone.  Distances are null where no
+    text of the language passes the plain rules.  Repeated rows are judged one by one; an empty table
+    gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = measure(docs).checkpoint()  # a few numbers a text: read for the references and again for the verdicts
-    summed = lambda c, n: F.array(*(F.sum(F.col(c)[i]) for i in range(n)))
-    reference = measured.groupBy(F.col("lang").alias("ref_lang")).agg(
-        summed("classes", len(CLASSES)).alias("ref_classes"), summed("common", N_COMMON + 1).alias("ref_common"),
-        F.sum("n_bytes").alias("ref_bytes"), F.sum("n_listed").alias("ref_listed"))
-    compared = measured.join(reference, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    measured = measured.withColumn(
+        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+    compared = measured.join(typical_texts(measured), F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
     compared = compared.withColumns({
-        "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
         "class_distance": js_distance("classes", "n_bytes", "ref_classes", "ref_bytes"),
         "common_distance": js_distance("common", "n_listed", "ref_common", "ref_listed")})
     far = lambda distance, limit, least: F.coalesce((F.col(distance) > limit) & (F.col("n_words") >= least), F.lit(False))

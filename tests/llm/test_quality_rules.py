@@ -41,6 +41,16 @@ def test_prose_stays_and_other_text_goes(spark, sentences):
     assert {x.doc_id for x in kept.collect()} == set(range(70))
 
 
+def test_prose_stays_where_a_third_of_the_bytes_is_junk(spark, sentences):
+    prose = [(i, sentences(200, i), "en") for i in range(60)]
+    capitals = [(100 + i, sentences(200, 100 + i).upper(), "en") for i in range(20)]  # made-up junk
+    copies = [(200 + i, capitals[0][1], "en") for i in range(10)]
+    prose += [(300 + i, sentences(200, i), "de") for i in range(5)]
+    long = [(400, sentences(20_000, 400).upper(), "de")]
+    kept = quality_rules.keep_good(spark.createDataFrame(prose + capitals + copies + long, "doc_id long, text string, lang string"))
+    assert {x.doc_id for x in kept.collect()} == {i for i, _, _ in prose}
+
+
 def test_empty_table(documents):
     assert quality_rules.judge(documents([])).collect() == []
     assert quality_rules.keep_good(documents([])).collect() == []
