@@ -1,16 +1,19 @@
 """Delete runs of lines that repeat an earlier run anywhere in the corpus.
 
-The suffixes of all documents, as sequences of lines, are grouped by prefix doubling: groups of
-suffixes that share their first line, then their first 2, 4, 8 ... lines.  A group is an interval of
-the suffix array whose longest common prefix has at least that length; it is named by its earliest
-member.  A suffix whose group has an earlier member starts a repeated stretch.  Stretches of the same
-length that overlap cover a run of any length between.  Suffixes that share nothing more drop out, so
-rounds get smaller and end when no run goes on.
+A run counts if it has a minimum of characters in all.  Every line of such a run lies in a shortest
+window of the run: one that starts at a line and ends as soon as it has enough characters, or one that
+ends at a line and starts as late as it can.  Where these windows start and end depends on their own
+lines only, so both copies of a run have the same ones.  Hence it is enough to find equal windows, by
+hash, and delete all but the earliest; together they cover repeated runs of any length exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,55 +21,69 @@ from plinth.llm.jobs import documents
 from plinth.session import ensure_checkpoint_dir
 
 MIN_CHARS = 50
+#: Base of the hash of a window, a polynomial of its lines' hashes modulo 2**64, and its inverse.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, base, np.uint64))), dtype=np.uint64)
 
 
-def _named(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Suffixes that share ``keys`` with another one; ``name`` is the earliest suffix of the group."""
-    groups = suffixes.groupBy(*keys).agg(F.min("s").alias("name"), F.count("*").alias("members")).where("members > 1")
-    return suffixes.join(groups, keys).select("s", "last", "chars", "name")
+def shortest_windows(line: np.ndarray, chars: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of the shortest windows of texts whose lines lie one after another."""
+    n = len(line)
+    total = np.concatenate(([0], np.cumsum(chars, dtype=np.int64)))
+    at, text = np.arange(n), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_chars, "left"), at + 1)
+    first = np.minimum(np.searchsorted(total, total[1:] - min_chars, "right") - 1, at)
+    onward, back = end <= offsets[text + 1], first >= offsets[text]
+    back[back] = end[first[back]] != at[back] + 1  # else it is the window that starts there
+    first, end = np.concatenate((at[onward], first[back])), np.concatenate((end[onward], at[back] + 1))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(line * _powers(BASE, n)[:n], dtype=np.uint64)))
+    return first, end, (sums[end] - sums[first]) * _powers(INVERSE, n)[first]
 
 
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc_id, text_hash, n_lines, runs`` of the documents with repeated lines.
+    """``doc_id, text_hash, runs`` of the documents with repeated lines.
 
     ``runs`` are the maximal runs ``first, end`` (line numbers from 0, end exclusive) covered by
-    repeated stretches of 1, 2, 4, 8 ... lines that have ``min_chars`` characters in all.
+    stretches of any number of lines that an earlier place has too and that have ``min_chars``
+    characters in all.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lines = F.transform(F.split("text", "\n", -1), lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     texts = texts.dropDuplicates(["doc_id", "text_hash"]).orderBy(F.asc_nulls_last("doc_id"), "text_hash")
-    # Numbered in document order: the suffix n lines further on has number s + n.
-    numbered = texts.select("doc_id", "text_hash", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "x")).withColumn(
-        "s", F.monotonically_increasing_id()).withColumn("last", F.col("s") + F.col("n_lines") - 1 - F.col("at")).checkpoint()
-    alive = _named(numbered.select("s", "last", "x.line", "x.chars"), ["line"]).checkpoint()
-    length, found = 1, None
-    while not alive.isEmpty():
-        again = alive.where((F.col("name") < F.col("s")) & (F.col("chars") >= min_chars)).select(
-            "last", "s", (F.col("s") + length).alias("end"))
-        found = again if found is None else found.unionByName(again)
-        further = alive.select((F.col("s") - length).alias("s"), F.col("name").alias("then"), F.col("chars").alias("more"))
-        longer = alive.join(further, "s").where(F.col("s") + length <= F.col("last")).select(
-            "s", "last", (F.col("chars") + F.col("more")).alias("chars"), F.col("name").alias("begins"), "then")
-        alive = _named(longer, ["begins", "then"]).checkpoint()
-        length *= 2
-    if found is None:
-        found = numbered.select("last", "s", F.col("s").alias("end")).limit(0)
-    of_text = Window.partitionBy("last").orderBy("s")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33  # lines are numbered in document order
+        for batch in batches:
+            lists = batch.column(2)
+            offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)))
+            line, chars = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+            first, end, key = shortest_windows(line.view(np.uint64), chars, offsets, min_chars)
+            text = np.searchsorted(offsets, first, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(text)) for c in (0, 1)), pa.array(first - offsets[text]), pa.array(end - offsets[text]),
+                 pa.array(first + number), pa.array(key.view(np.int64))], ["doc_id", "text_hash", "first", "end", "s", "key"])
+            number += len(line)
+
+    found = texts.mapInArrow(windows, "doc_id long, text_hash long, first long, end long, s long, key long").withColumn(
+        "size", F.col("end") - F.col("first")).checkpoint()
+    earliest = found.groupBy("key", "size").agg(F.min("s").alias("earliest"), F.count("*").alias("members")).where("members > 1")
+    again = found.join(earliest, ["key", "size"]).where("s > earliest").groupBy("doc_id", "text_hash", "first").agg(F.max("end").alias("end"))
+    of_text = Window.partitionBy("doc_id", "text_hash").orderBy("first")
     reached = F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
-    merged = found.groupBy("last", "s").agg(F.max("end").alias("end")).withColumn(
-        "new", F.coalesce((F.col("s") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(of_text))
-    runs = merged.groupBy("last", "run").agg(F.min("s").alias("s"), F.max("end").alias("end"))
-    heads = numbered.where("at = 0").select("doc_id", "text_hash", "n_lines", "last")
-    first = F.col("last") - F.col("n_lines") + 1
-    return runs.join(heads, "last").groupBy("doc_id", "text_hash", "n_lines").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("s") - first).alias("first"), (F.col("end") - first).alias("end")))).alias("runs"))
+    merged = again.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(of_text))
+    runs = merged.groupBy("doc_id", "text_hash", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    return runs.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the later copies of repeated line runs deleted from ``text``, and ``removed_lines`` added.
 
-    Earlier means a smaller doc_id, or further up in the same text.  Only stretches of at least
+    Earlier means a smaller doc_id, or further up in the same text.  Only runs of at least
     ``min_chars`` characters are deleted, so short lines that recur by chance stay.  All rows and
     columns stay; a null text stays null, a text that is all repetition becomes empty.  Rows with
     equal doc_id and text count as one document; rows without doc_id come last.
