@@ -78,9 +78,14 @@ def discounts(rare: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(share) & (share > 0) & (share < 1), share, (r - 0.5) / r)
 
 
+def freed(count: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """What discounting takes from each count.  Summed by itself, it is not lost beside large counts."""
+    return np.where(count > RARE, LOSS, count * (1 - np.concatenate(([0.0], share))[np.minimum(count, RARE)]))
+
+
 def reduced(count: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Discounted counts; 0 stays 0."""
-    return np.where(count > RARE, count - LOSS, count * np.concatenate(([0.0], share))[np.minimum(count, RARE)])
+    return count - freed(count, share)
 
 
 def _header(counts: np.ndarray) -> np.ndarray:
@@ -169,17 +174,17 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         one[of] = np.arange(len(of))
         own = np.flatnonzero(replies & 1)
         context, word = t.of_before[one[own]], t.of_word[one[own]]
-        used = np.bincount(context, reduced(replies[own] >> 1, discounts(pair_head[2:])), minlength=len(t.word)).astype(np.float32)
-        likely = np.bincount(context, own_probability(head, count)[word], minlength=len(t.word)).astype(np.float32)
+        free = np.bincount(context, freed(replies[own] >> 1, discounts(pair_head[2:])), minlength=len(t.word)).astype(np.float64)
+        likely = np.bincount(context, own_probability(head, count)[word], minlength=len(t.word)).astype(np.float64)
         order, cut = by_bucket(t.word)
-        sent = {b: pack(t.word[order[i:j]]) + pack(used[order[i:j]]) + pack(likely[order[i:j]]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
+        sent = {b: pack(t.word[order[i:j]]) + pack(free[order[i:j]]) + pack(likely[order[i:j]]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
         return sent | {-1: pack(np.concatenate((note, pair_head, replies >> 1)))}
 
     def sum_contexts(payloads: list[bytes]) -> list[bytes]:
-        size = [len(p) // 16 for p in payloads]
+        size = [len(p) // 24 for p in payloads]
         distinct, place = np.unique(np.concatenate([unpack(p[: 8 * n], "<u8") for p, n in zip(payloads, size)]), return_inverse=True)
-        sums = [np.bincount(place, np.concatenate([unpack(p[a * n : (a + 4) * n], "<f4") for p, n in zip(payloads, size)]),
-                            minlength=len(distinct)).astype(np.float32)[place] for a in (8, 12)]
+        sums = [np.bincount(place, np.concatenate([unpack(p[a * n : (a + 8) * n], "<f8") for p, n in zip(payloads, size)]),
+                            minlength=len(distinct)).astype(np.float64)[place] for a in (8, 16)]
         cut = np.cumsum(size)[:-1]
         return [pack(u) + pack(v) for u, v in zip(np.split(sums[0], cut), np.split(sums[1], cut))]
 
@@ -189,12 +194,12 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         head, count, rest = note[: RARE + 3], note[RARE + 3 : RARE + 3 + len(t.word)], note[RARE + 3 + len(t.word) :]
         share, pair_count = discounts(rest[2 : RARE + 3]), rest[RARE + 3 :]
         order, _ = by_bucket(t.word)
-        used, likely = np.empty(len(order)), np.empty(len(order))
+        free, likely = np.empty(len(order)), np.empty(len(order))
         replies = [told[b] for b in range(buckets)]
-        used[order] = np.concatenate([unpack(p[: len(p) // 2], "<f4") for p in replies])
-        likely[order] = np.concatenate([unpack(p[len(p) // 2 :], "<f4") for p in replies])
+        free[order] = np.concatenate([unpack(p[: len(p) // 2], "<f8") for p in replies])
+        likely[order] = np.concatenate([unpack(p[len(p) // 2 :], "<f8") for p in replies])
         alone = own_probability(head, count)
-        left = np.where(count > 0, (1 - used / np.maximum(count, 1)) / np.maximum(1 - likely, 1e-9), 1.0)
+        left = np.where(count > 0, free / np.maximum(count, 1) / np.maximum(1 - likely, 1e-9), 1.0)
         _, of = t.pairs(buckets)
         pair = pair_count[of]
         p = np.where(pair > 0, reduced(pair, share) / np.maximum(count[t.of_before], 1), np.maximum(left[t.of_before], 1e-12) * alone[t.of_word])

@@ -91,6 +91,15 @@ def test_probabilities_by_definition_sum_to_one(documents, sentences, monkeypatc
     assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_very_frequent_word_leaves_something_for_unseen_pairs(documents, sentences):
+    held_out = next(i for i in range(1000, 10**4) if held(i))
+    rows = [(i, "hot next " * 40_000) for i in range(40)] + [(100 + i, sentences(50, i)) for i in range(50)] + [(held_out, "hot the")]
+    probability, _ = by_definition(rows)
+    want = sum(math.log10(probability(a, b)) for a, b in [(None, "hot"), ("hot", "the"), ("the", None)])
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents(rows)).collect()}
+    assert got[held_out] == pytest.approx(want, rel=1e-6)
+
+
 def test_odd_rows(documents, odd_rows):
     compare(language_model.score_texts(documents(odd_rows, ["block", "score", "payload"])).collect(), odd_rows)
 
