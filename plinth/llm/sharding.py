@@ -10,10 +10,11 @@ hash of the text, then a hash of the id.  Equal texts with equal metadata are ne
 divides them only where together they outweigh ``SLACK``.  So a text that a third of all documents
 repeat spreads over as many shards as it fills, and smaller groups of copies stay whole.
 
-**Medians.**  Bytes are summed by the next twelve bits of that number, in a few passes: each looks
-only at what shares the median's leading bits.  Sums are taken before the shuffle, and a node gets
-4,096 of them at most, however many documents it has.  Only one row for each node reaches the
-driver, and there are fewer nodes than shards.
+**Medians.**  Bytes are summed by the first 20 bits of that number.  Where the median lies among
+documents that share them and outweigh ``SLACK``, these are summed by the next 20 bits, and so on.
+Sums are taken before the shuffle, and a node gets about a million of them at most, however many
+documents it has.  Only one row for each node reaches the driver, and there are fewer nodes than
+shards.
 
 Everything runs as DataFrame expressions.
 """
@@ -33,9 +34,9 @@ from plinth.session import run_dir
 #: Metadata that copies of a text share.  Their source differs, so it would tear them apart.
 DIMENSIONS = ("lang", "n_chars")
 #: Bits of the value, the text's hash and the id's hash in a document's number along a dimension.
-VALUE_BITS, TEXT_BITS, ID_BITS = 16, 20, 24
+VALUE_BITS, TEXT_BITS, ID_BITS = 16, 24, 20
 #: Bits that one pass settles.
-PASS_BITS = 12
+PASS_BITS = 20
 #: Share of a shard's bytes by which a cut may miss its median to keep equal texts together.
 SLACK = 0.005
 #: Documents that are numbered in one task.
