@@ -1,13 +1,15 @@
 """Partitioned table layouts: range, round-robin, equal-width and equal-depth fragments.
 
-A layout is a folder holding data folders of Parquet files partitioned by the fragment number
-``part`` plus versioned manifests in ``<layout>/_manifest``.  The newest manifest records the
-layout kind, the partitioning column, the fragment bounds, the row schema, the row counts and
-which data folders make up the layout (the build, then one folder per insert or stream batch).
-Storage is append-only: a rebuild or insert writes new folders and a new manifest version, and
-never deletes or rewrites earlier files.  A layout can be re-opened from its path alone and
-queried with fragment pruning: a query turns its predicate into ``part IN (...)`` from the bounds, which Spark
-applies as a partition filter before any file is opened.
+A layout is a folder of Parquet data, partitioned by the fragment number ``part``, with small records in
+``<layout>/_manifest``.  A build record says how rows are dealt to fragments and which data folders hold
+them.  Each insert or stream batch writes a data folder and a record of its own, with its row counts;
+reading adds them up.  So inserts never touch what is stored, and several can run at once.  Rebuilding
+a layout, or some of its fragments, writes new data and a build record of the next version, which takes
+the place of the earlier one; inserts belong to the version that they were dealt for.
+
+A layout can be opened from its path alone and is queried with fragment pruning: a query turns its
+predicate into ``part IN (...)`` from the bounds, which Spark applies as a partition filter before any
+file is opened.
 
 Assignment, manifest and pruning all use the same list of bound doubles, so they can never
 disagree at an edge.  Range fragments are closed on the right: fragment 0 is ``[b0, b1]`` and
@@ -16,17 +18,16 @@ fragment ``i > 0`` is ``(b_i, b_i+1]``.
 
 from __future__ import annotations
 
+import dataclasses
 import json
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.relational import with_row_index
-from plinth.sinks.records import new_version, newest_record, write_record
+from plinth.sinks.records import newest, read_records, unique_name, write_record
 
 PART = "part"
 MANIFEST = "_manifest"
@@ -75,75 +76,59 @@ def fragment_for_value(bounds: list[float], v: float) -> int | None:
 
 @dataclass
 class Manifest:
+    """How a layout deals its rows, and what is stored."""
+
     kind: str                      # "range" or "round_robin"
     column: str | None             # column that scans filter on
     num_parts: int
     bounds: list[float] = field(default_factory=list)
-    row_counts: list[int] = field(default_factory=list)
-    next_part: int = 0
     schema_json: str = ""
-    # Data folders (relative to the layout path) that hold the layout's rows: the build, then
-    # one folder per batch insert.
-    segments: list[str] = field(default_factory=list)
-    # Rows appended by streaming micro-batches, in order of arrival: "<stream>#<batch id>" ->
-    # {"segment": folder, "counts": [...], "before": rows stored earlier}.  A replayed batch
-    # replaces its own entry; batches of another stream have entries of their own.
-    stream: dict = field(default_factory=dict)
-    version: str = ""
+    ends: list | None = None       # smallest and largest value of the column, where the build looked at them
+    # Data folders below the layout's path: {"folder", "counts" (rows by fragment), "key", "before"}.  A
+    # stream batch that runs again has the key of its first run and replaces it; ``before`` is the number
+    # of rows that were stored earlier.  "only" lists the fragments that are still valid, if not all are.
+    pieces: list[dict] = field(default_factory=list)
+    version: int = 0
+    name: str = ""
 
     @property
     def fragment_counts(self) -> list[int]:
-        totals = list(self.row_counts)
-        for entry in self.stream.values():
-            totals = [a + b for a, b in zip(totals, entry["counts"])]
-        return totals
-
-    def count_before_batch(self, entry: str) -> int:
-        """Rows stored before the micro-batch ``entry``; a replayed batch gets the number of its first run."""
-        return self.stream[entry]["before"] if entry in self.stream else self.row_count
+        return [sum(p["counts"][i] for p in self.pieces if i in p.get("only", [i])) for i in range(self.num_parts)]
 
     @property
-    def all_segments(self) -> list[str]:
-        return list(self.segments) + [e["segment"] for e in self.stream.values()]
+    def row_count(self) -> int:
+        return sum(self.fragment_counts)
 
     @property
-    def row_count(self) -> int:
-        return int(sum(self.fragment_counts))
+    def next_part(self) -> int:
+        """The fragment due the next row of a round-robin layout."""
+        return self.row_count % self.num_parts
+
+    def count_before(self, key: str) -> int:
+        """Rows stored before the batch ``key``, also when it runs again."""
+        return next((p["before"] for p in self.pieces if p.get("key") == key), self.row_count)
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
-    @classmethod
-    def from_record(cls, record: dict) -> "Manifest":
-        return cls(**record)
-
-
-def write_manifest(spark: SparkSession, path: str, manifest: Manifest) -> None:
-    """Store the manifest as the version after the one it was read from (earlier versions stay untouched)."""
-    manifest.version = write_record(spark, f"{path}/{MANIFEST}", dict(manifest.__dict__), manifest.version)
-
-
-def update_manifest(spark: SparkSession, path: str, change: Callable[[Manifest], None]) -> Manifest:
-    """Apply ``change`` to the newest manifest; if another writer comes first, apply it to theirs."""
-    while True:
-        manifest = read_manifest(spark, path)
-        change(manifest)
-        if manifest.kind == "round_robin":
-            manifest.next_part = manifest.row_count % manifest.num_parts
-        try:
-            write_manifest(spark, path, manifest)
-            return manifest
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in str(err):
-                raise
+    @property
+    def folders(self) -> list[str]:
+        """Folders that hold the valid rows."""
+        return [folder for p in self.pieces for folder in (
+            [f"{p['folder']}/{PART}={i}" for i in p["only"] if p["counts"][i]] if "only" in p else [p["folder"]])]
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
-    record = newest_record(spark, f"{path}/{MANIFEST}")
-    if record is None:
+    """The newest version of the layout at ``path``, with all that was inserted into it."""
+    records = read_records(spark, f"{path}/{MANIFEST}")
+    build = newest([r for r in records if "kind" in r])
+    if build is None:
         raise FileNotFoundError(f"no layout manifest under {path}")
-    return Manifest.from_record(record)
+    inserts = {r["key"]: r for r in records if r.get("build") == build["name"]}
+    manifest = Manifest(**build)
+    manifest.pieces = manifest.pieces + list(inserts.values())
+    return manifest
 
 
 def fragment_counts(df: DataFrame, n: int) -> list[int]:
@@ -152,16 +137,23 @@ def fragment_counts(df: DataFrame, n: int) -> list[int]:
     return [int(got.get(i, 0)) for i in range(n)]
 
 
-def segment_name(prefix: str) -> str:
-    """A new data folder's name.  It has the form of a partition, so one scan reads all folders."""
-    return f"segment={prefix}-{new_version()}"
+def _write_piece(df: DataFrame, path: str, num_parts: int) -> dict:
+    """Write rows carrying ``part`` into a new data folder of the layout; returns what its record says.
+
+    Each task writes its own rows straight into the fragment folders, so this needs no shuffle, and a
+    fragment with a third of the rows is still written by many tasks.  The folder's name has the form of a
+    partition, so one scan reads all folders.
+    """
+    folder = f"segment={unique_name()}"
+    df.write.mode("errorifexists").partitionBy(PART).parquet(f"{path}/{folder}")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{path}/{folder}")
+    return {"folder": folder, "counts": fragment_counts(stored, num_parts)}
 
 
-def _write_segment(df: DataFrame, path: str, prefix: str) -> str:
-    """Write rows carrying ``part`` into a new data folder of the layout; returns its name."""
-    segment = segment_name(prefix)
-    df.write.mode("errorifexists").partitionBy(PART).parquet(f"{path}/{segment}")
-    return segment
+def insert_rows(df: DataFrame, path: str, manifest: Manifest, key: str | None = None, before: int = 0) -> None:
+    """Add rows carrying ``part`` to the layout; a ``key`` makes the same batch count once if it runs again."""
+    piece = _write_piece(df, path, manifest.num_parts)
+    write_record(df.sparkSession, f"{path}/{MANIFEST}", piece | {"build": manifest.name, "key": key or piece["folder"], "before": before})
 
 
 @dataclass
@@ -175,10 +167,10 @@ class Layout:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Layout":
         m = read_manifest(spark, path)
-        folders = [f"{path}/{s}" for s in m.all_segments]
-        cols = [f.name for f in m.schema.fields]
-        rows = spark.read.schema(m.schema).option("basePath", path).parquet(*folders).select(*cols)
-        return cls(path, m, rows)
+        folders, columns = [f"{path}/{f}" for f in m.folders], [f.name for f in m.schema.fields]
+        if not folders:
+            return cls(path, m, spark.createDataFrame([], m.schema))
+        return cls(path, m, spark.read.schema(m.schema).option("basePath", path).parquet(*folders).select(*columns))
 
     def label(self, prefix: str) -> Column:
         return F.concat(F.lit(prefix), F.col(PART).cast("string"))
@@ -215,39 +207,39 @@ class Layout:
 
     def append(self, new_rows: DataFrame) -> "Layout":
         """Append rows that already carry ``part`` as a new data folder; nothing is rewritten."""
-        spark = new_rows.sparkSession
-        cols = [f.name for f in self.manifest.schema.fields]
-        segment = _write_segment(new_rows.select(*cols), self.path, "append")
-        stored = spark.read.schema(self.manifest.schema).parquet(f"{self.path}/{segment}")
-        added = fragment_counts(stored, self.manifest.num_parts)
+        columns = [f.name for f in self.manifest.schema.fields]
+        insert_rows(new_rows.select(*columns), self.path, self.manifest)
+        return Layout.open(new_rows.sparkSession, self.path)
+
+    def replace(self, new_rows: DataFrame, fragments: list[int] | None = None, bounds: list[float] | None = None) -> "Layout":
+        """Store ``new_rows`` (carrying ``part``) instead of ``fragments``, or instead of all rows.
+
+        Other fragments keep their files.  Earlier files stay on disk but no longer belong to the layout.
+        ``bounds`` are new fragment bounds, for when all rows are replaced.  Inserts that run at the same
+        time go to the earlier version, so none should.
+        """
+        m = self.manifest
+        piece = _write_piece(new_rows.select(*[f.name for f in m.schema.fields]), self.path, m.num_parts)
+        kept = [] if fragments is None else [
+            p | {"only": only} for p in m.pieces if (only := [i for i in p.get("only", range(m.num_parts)) if i not in fragments and p["counts"][i]])]
+        _write_build(new_rows.sparkSession, self.path, dataclasses.replace(m, pieces=[*kept, piece], bounds=bounds or m.bounds))
+        return Layout.open(new_rows.sparkSession, self.path)
 
-        def change(m: Manifest) -> None:
-            m.segments = list(m.segments) + [segment]
-            m.row_counts = [a + b for a, b in zip(m.row_counts, added)]
 
-        update_manifest(spark, self.path, change)
-        return Layout.open(spark, self.path)
+def _write_build(spark: SparkSession, path: str, manifest: Manifest) -> None:
+    earlier = newest([r for r in read_records(spark, f"{path}/{MANIFEST}") if "kind" in r])
+    write_record(spark, f"{path}/{MANIFEST}", manifest.__dict__ | {"version": earlier["version"] + 1 if earlier else 1})
 
 
-def _write_layout(df: DataFrame, path: str, manifest_base: Manifest) -> Layout:
-    """Write rows partitioned by ``part`` as a new version of the layout, plus its manifest.
+def write_layout(df: DataFrame, path: str, manifest: Manifest) -> Layout:
+    """Write rows carrying ``part`` as the next version of the layout at ``path``.
 
-    Each task writes its own rows straight into the fragment folders, so building a layout needs
-    no shuffle; a fragment holding a third of the rows is still written by many tasks.  An
-    earlier build of the same layout stays on disk but is no longer referenced, so rebuilding
+    An earlier build of the same layout stays on disk but is no longer referenced, so rebuilding
     never doubles rows and never deletes anything.
     """
-    spark = df.sparkSession
-    segment = _write_segment(df, path, "data")
-    stored = spark.read.schema(df.schema).parquet(f"{path}/{segment}")
-    manifest_base.row_counts = fragment_counts(stored, manifest_base.num_parts)
-    manifest_base.schema_json = df.schema.json()
-    manifest_base.segments = [segment]
-    manifest_base.stream = {}
-    if manifest_base.kind == "round_robin":
-        manifest_base.next_part = manifest_base.row_count % manifest_base.num_parts
-    write_manifest(spark, path, manifest_base)
-    return Layout.open(spark, path)
+    manifest.pieces, manifest.schema_json = [_write_piece(df, path, manifest.num_parts)], df.schema.json()
+    _write_build(df.sparkSession, path, manifest)
+    return Layout.open(df.sparkSession, path)
 
 
 def assign_range(df: DataFrame, column: str, bounds: list[float]) -> DataFrame:
@@ -258,7 +250,7 @@ def assign_range(df: DataFrame, column: str, bounds: list[float]) -> DataFrame:
 def range_partition(df: DataFrame, column: str, n: int, lo: float, hi: float, path: str) -> Layout:
     """Fixed-domain range layout of ``n`` equal-width fragments over ``[lo, hi]``."""
     bounds = range_bounds(n, lo, hi)
-    return _write_layout(assign_range(df, column, bounds), path, Manifest("range", column, n, bounds))
+    return write_layout(assign_range(df, column, bounds), path, Manifest("range", column, n, bounds))
 
 
 def equal_width_bounds(df: DataFrame, column: str, n: int) -> list[float] | None:
@@ -310,7 +302,8 @@ def equal_depth_partition(df: DataFrame, column: str, n: int, path: str, rel_err
     """
     cuts = equal_depth_bounds(df, column, n, rel_error)
     bounds = [float("-inf")] + cuts + [float("inf")]
-    return _write_layout(assign_range(df, column, bounds), path, Manifest("range", column, len(bounds) - 1, bounds))
+    ends = list(df.agg(F.min(column), F.max(column)).first())
+    return write_layout(assign_range(df, column, bounds), path, Manifest("range", column, len(bounds) - 1, bounds, ends=ends))
 
 
 def round_robin_assign(df: DataFrame, n: int, order: list[Column], start: int = 0) -> DataFrame:
@@ -325,4 +318,4 @@ def round_robin_partition(df: DataFrame, n: int, order: list[Column], path: str,
     ``value_column`` is the column that range and point scans of the layout filter on; every
     fragment may hold any value, so scans read all fragments.
     """
-    return _write_layout(round_robin_assign(df, n, order), path, Manifest("round_robin", value_column, n))
+    return write_layout(round_robin_assign(df, n, order), path, Manifest("round_robin", value_column, n))

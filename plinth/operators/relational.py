@@ -3,12 +3,12 @@ names, and a salted join for keys that hold a large share of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.session import ensure_checkpoint_dir, run_dir
 
-_PID, _MID, _TB = "_pid", "_mid", "_tb"
+_PID, _MID, _TB, _OF, _ROWS = "_pid", "_mid", "_tb", "_of_pid", "_rows_before"
 
 
 def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index", start: int = 0) -> DataFrame:
@@ -26,16 +26,11 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
     ordered = keyed.orderBy(*order, F.col(_TB).asc())
     tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     fixed = tagged.checkpoint(eager=True)
-    counts = {r[_PID]: r["n"] for r in fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], start
-    for pid in range(max(counts) + 1 if counts else 0):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    if not offsets:
-        return fixed.withColumn(name, F.lit(None).cast("long")).drop(_TB, _PID, _MID)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
+    sizes = fixed.groupBy(_PID).agg(F.count(F.lit(1)).alias(_ROWS))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)  # over one row for each partition
+    offsets = sizes.select(F.col(_PID).alias(_OF), (F.coalesce(F.sum(_ROWS).over(before), F.lit(0)) + start).alias(_ROWS))
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return fixed.withColumn(name, offset + local).drop(_TB, _PID, _MID)
+    return fixed.join(F.broadcast(offsets), F.col(_PID) == F.col(_OF)).withColumn(name, F.col(_ROWS) + local).drop(_TB, _PID, _MID, _OF, _ROWS)
 
 
 def sort_with_position(df: DataFrame, order: list[Column], position: str = "sort_pos") -> DataFrame:

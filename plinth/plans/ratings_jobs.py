@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from plinth.operators.layout import (
     PART,
     Layout,
+    Manifest,
     assign_range,
     equal_depth_partition,
     read_manifest,
     range_partition,
     round_robin_assign,
-    round_robin_partition,
+    write_layout,
 )
 from plinth.operators.relational import sort_with_position
 from plinth.session import run_dir
@@ -54,12 +55,7 @@ def build_round_robin_layout(ratings: DataFrame, path: str, n: int = NUM_PARTS,
     order = order or ratings_order()
     cols = [c for c in ratings.columns if c in ("userid", "movieid", "rating", "ts", "line_id")]
     dealt = round_robin_assign(ratings.select(*cols), n, order)
-    return _rr_write(dealt.select("userid", "movieid", "rating", PART), path, n)
-
-
-def _rr_write(dealt: DataFrame, path: str, n: int) -> Layout:
-    from plinth.operators.layout import Manifest, _write_layout
-    return _write_layout(dealt, path, Manifest("round_robin", "rating", n))
+    return write_layout(dealt.select("userid", "movieid", "rating", PART), path, Manifest("round_robin", "rating", n))
 
 
 def _labelled(rows: DataFrame, prefix: str) -> DataFrame:
@@ -273,14 +269,14 @@ def equal_depth_partition_ratings(spark: SparkSession, data_dir: str, n: int = 1
 def equal_depth_manifest(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
     """Time bounds and row count of each of the ``n`` fragments of the equal-depth ratings layout.
 
-    Inner bounds and counts come from the layout's manifest, not from its rows.  The layout itself is
-    open at both ends, so the outer bounds are the table's first and last time.  Without ratings all
-    bounds are null and all counts 0.
+    All comes from the layout's manifest, not from its rows.  The layout itself is open at both ends; the
+    outer bounds here are the first and last time when it was built.  Without ratings all bounds are null
+    and all counts 0.
     """
     out = run_dir(spark, "equal_depth_manifest", out_dir)
     ratings = read_table(spark, data_dir, "ratings").select("userid", "movieid", "rating", "ts")
     manifest = equal_depth_partition(ratings, "ts", n, f"{out}/layout").manifest
-    first, last = ratings.agg(F.min("ts"), F.max("ts")).first()
+    first, last = manifest.ends
     if first is None:
         rows = [(i, None, None, 0) for i in range(n)]
     else:

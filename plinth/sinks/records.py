@@ -1,9 +1,8 @@
-"""Append-only metadata records.
+"""Small metadata records beside stored data.
 
-Manifests and stream commit records are small JSON documents.  Each new version is written to its
-own new folder (``<folder>/<version>``) and readers pick the newest, so updating metadata never
-deletes or rewrites an earlier file and a crash mid-write leaves the previous version intact.
-Versions are numbered in order, whatever the clocks of the writing machines say.
+A record is one JSON document in a folder of its own name, which no other writer uses.  So writers never
+wait for each other or replace what is there, and an interrupted write leaves an empty folder that
+readers pass over.  What the records mean together is worked out when they are read.
 """
 
 from __future__ import annotations
@@ -14,55 +13,31 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
-def new_version() -> str:
-    """A unique name for a new data folder."""
+def unique_name() -> str:
+    """A name that nobody else uses; later names of one machine sort behind earlier ones."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def newest_record(spark: SparkSession, folder: str) -> dict | None:
-    """The newest record under ``folder``; only this one reaches the driver."""
-    try:
-        lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    except AnalysisException as err:  # a folder that does not exist yet holds no records
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    newest = lines.agg(F.max_by("value", "_metadata.file_path")).first()[0]
-    return json.loads(newest) if newest else None
-
-
-def write_record(spark: SparkSession, folder: str, record: dict, after: str | None = None) -> str:
-    """Write ``record`` as the version that follows ``after`` (default: the newest); returns its name.
-
-    Fails with ``PATH_ALREADY_EXISTS`` if another writer has written that version meanwhile.
-    """
-    after = after or (newest_record(spark, folder) or {}).get("version", "0")
-    version = f"{int(after.split('-')[0]) + 1:013d}"
-    record = dict(record, version=version)
-    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-        .write.mode("errorifexists").text(f"{folder}/{version}")
-    return version
+def write_record(spark: SparkSession, folder: str, record: dict) -> dict:
+    """Add ``record`` to ``folder``; returns it with its ``name``."""
+    record = record | {"name": unique_name()}
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(f"{folder}/{record['name']}")
+    return record
 
 
 def read_records(spark: SparkSession, folder: str) -> list[dict]:
-    """Every record version under ``folder`` (empty when there is none)."""
+    """All records of ``folder`` by name; none if there is no such folder."""
     try:
         lines = spark.read.option("recursiveFileLookup", "true").text(folder).collect()
-    except Exception as err:  # a folder that does not exist yet holds no records
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
             return []
         raise
-    return [json.loads(r[0]) for r in lines if r[0].strip()]
+    return sorted((json.loads(r[0]) for r in lines), key=lambda r: r["name"])
 
 
-def latest_by(records: list[dict], key: str) -> dict:
-    """Newest record for every value of ``key``."""
-    out: dict = {}
-    for r in records:
-        k = r[key]
-        if k not in out or r["version"] > out[k]["version"]:
-            out[k] = r
-    return out
+def newest(records: list[dict]) -> dict | None:
+    """The record of the highest ``version``; of several written at once, the last by name."""
+    return max(records, key=lambda r: (r["version"], r["name"]), default=None)

@@ -7,10 +7,14 @@ one file per task; ``single_file=True`` asks for one file and is meant only for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plinth.functions.text import table_line
+from plinth.sinks.records import newest, read_records, unique_name, write_record
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -93,27 +97,19 @@ def export_point_pair(df: DataFrame, path: str, mode: str = "errorifexists") ->
 def write_versioned_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` by a new version, without deleting the earlier one.
 
-    The rows go to a new folder ``<path>/v-<version>`` and a record naming it is added under
-    ``<path>/_versions``; :func:`read_versioned_table` reads the newest.  Returns the folder.
+    The rows go to a new folder and a record naming it is added under ``<path>/_versions``;
+    :func:`read_versioned_table` reads the newest.  Returns the folder.
     """
-    from plinth.sinks.records import new_version, write_record
-
-    folder = f"{path}/v-{new_version()}"
+    folder, records = f"{path}/{unique_name()}", f"{path}/_versions"
     df.write.mode("errorifexists").parquet(folder)
-    write_record(df.sparkSession, f"{path}/_versions", {"folder": folder, "schema": df.schema.json()})
+    earlier = newest(read_records(df.sparkSession, records))
+    write_record(df.sparkSession, records, {"folder": folder, "schema": df.schema.json(), "version": earlier["version"] + 1 if earlier else 1})
     return folder
 
 
-def read_versioned_table(spark, path: str) -> DataFrame:
+def read_versioned_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table written with :func:`write_versioned_table`."""
-    import json
-
-    from pyspark.sql import types as T
-
-    from plinth.sinks.records import newest_record
-
-    record = newest_record(spark, f"{path}/_versions")
+    record = newest(read_records(spark, f"{path}/_versions"))
     if record is None:
         raise FileNotFoundError(f"no table versions under {path}")
-    schema = T.StructType.fromJson(json.loads(record["schema"]))
-    return spark.read.schema(schema).parquet(record["folder"])
+    return spark.read.schema(T.StructType.fromJson(json.loads(record["schema"]))).parquet(record["folder"])
