@@ -54,13 +54,13 @@ def _finish(tagged: DataFrame, keep: list[str], out: list, reject_cols: list[str
 
 
 def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
-                       reject_cols: tuple[str, ...] = ("line_id", "src", "line")) -> Parsed:
+                       reject_cols: tuple[str, ...] = ("line_id", "src", "line"), with_time: bool = False) -> Parsed:
     """Parse ``userid::movieid::rating::ts`` lines.
 
     One trailing carriage return is removed; the line must split on ``::`` into exactly four
     fields which, trimmed, are ASCII integers (userid, movieid, ts, 64-bit) and an ASCII decimal
     rating.  ``NaN``, commas, exponents and non-ASCII digits are invalid; out-of-domain ratings
-    are kept.  ``ts`` is parsed (it must be valid) and then dropped.
+    are kept.  ``ts`` must be valid; it is a column of the result only ``with_time``.
     """
     df = _split(lines, "::")
     f = F.col("_f")
@@ -76,7 +76,9 @@ def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
         (F.size(f) == 4) & F.col("userid").isNotNull() & F.col("movieid").isNotNull()
         & F.col("rating").isNotNull() & F.col("_ts").isNotNull(),
     )
-    return _finish(df, list(keep), ["userid", "movieid", "rating"], list(reject_cols))
+    if with_time:
+        df = df.withColumn("ts", F.col("_ts"))
+    return _finish(df, list(keep), ["userid", "movieid", "rating", *(["ts"] if with_time else [])], list(reject_cols))
 
 
 def parse_point_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
