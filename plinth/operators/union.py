@@ -1,18 +1,8 @@
-"""Outline vertices of a union of axis-parallel rectangles, globally or per group.
+"""What axis-parallel rectangles cover together: outline vertices, area, and connected groups.
 
-No polygon clipping is needed.  Every vertex of the union's outline is a corner of a rectangle
-or a corner of the (closed) intersection of two rectangles, so:
-
-1. Candidates: the four corners of every rectangle, plus the four corners of the intersection of
-   every pair of intersecting rectangles (pairs found with the grid join, each pair once).
-2. Coverage: join each distinct candidate to the rectangles containing it (grid join again) and
-   record which of the four open quadrants around it each rectangle covers.
-3. A candidate is a vertex when the union covers exactly one quadrant, exactly three, or two
-   diagonally opposite ones -- i.e. when ``ne + sw != nw + se`` with each flag 0 or 1.
-
-Holes, disjoint parts and corner contacts come out right, and a point along a straight edge is
-not a vertex.  Zero-width or zero-height rectangles are ignored; exact duplicates are merged
-first so that stacked copies cost nothing.
+All three work box by box (see :mod:`plinth.operators.boxes`): each vertex and each piece of area belongs
+to one box, and rectangles that share a point meet in the box of that point.  Zero-width and
+zero-height rectangles are ignored.
 """
 
 from __future__ import annotations
@@ -20,61 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.operators.grid import level_of, plan_grid, point_rect_pairs, rect_rect_pairs
-from plinth.session import ensure_checkpoint_dir
+from plinth.operators.boxes import BOX, SIDES, area, deal_into_boxes, links, outline, per_box
+from plinth.operators.components import connected_components
 
-_G = "_g"
+
+def _distinct_areas(rects: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
+    """Rectangles with an area, repeated ones once under their smallest id."""
+    return rects.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin"))).groupBy(*keys, *SIDES).agg(F.min(id_col).alias(id_col))
 
 
 def union_vertices(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct outline vertices ``keys..., x, y`` of the union of each group's rectangles.
 
-    ``rects`` has ``keys``, ``id_col`` and ``xmin, ymin, xmax, ymax``.
+    ``rects`` has ``keys``, ``id_col`` and ``xmin, ymin, xmax, ymax``.  Holes, disjoint parts and corner
+    contacts come out right, and a point along a straight edge is not a vertex.
     """
-    ks = list(keys)
-    r = rects
-    if not ks:
-        r = r.withColumn(_G, F.lit(0))
-        ks = [_G]
-    r = r.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin"))) \
-        .groupBy(*ks, "xmin", "ymin", "xmax", "ymax").agg(F.min(id_col).alias("_id"))
-    # The cleaned rectangles feed five scans below; materialise them once in the shared
-    # checkpoint folder instead of recomputing the scan and de-duplication each time.
-    ensure_checkpoint_dir(r.sparkSession)
-    r = r.checkpoint(eager=True)
-    grid, n = plan_grid(r)
-
-    corners = r.select(*ks, F.explode(F.array(
-        F.struct(F.col("xmin").alias("x"), F.col("ymin").alias("y")),
-        F.struct(F.col("xmin").alias("x"), F.col("ymax").alias("y")),
-        F.struct(F.col("xmax").alias("x"), F.col("ymin").alias("y")),
-        F.struct(F.col("xmax").alias("x"), F.col("ymax").alias("y")),
-    )).alias("c")).select(*ks, "c.x", "c.y")
-
-    inner = r.select(*ks, F.col("_id").alias("i_id"), *[F.col(c).alias(f"i_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
-    outer = r.select(*ks, F.col("_id").alias("o_id"), *[F.col(c).alias(f"o_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
-    ix0 = F.greatest("i_xmin", "o_xmin")
-    iy0 = F.greatest("i_ymin", "o_ymin")
-    ix1 = F.least("i_xmax", "o_xmax")
-    iy1 = F.least("i_ymax", "o_ymax")
-    own_level = level_of(grid.base, "i_xmin", "i_ymin", "i_xmax", "i_ymax")
-    outer_level = level_of(grid.base, "o_xmin", "o_ymin", "o_xmax", "o_ymax")
-    # A pair on one level is met in both orders; keep one.  Across levels it is met once.
-    cond = (ix0 <= ix1) & (iy0 <= iy1) & (F.col("i_id") != F.col("o_id")) & (
-        (own_level < outer_level) | (F.col("i_id") < F.col("o_id")))
-    pairs = rect_rect_pairs(inner, outer, cond, (ix0, iy0), keys=ks, grid=grid, outer_count=n)
-    crossings = pairs.select(*ks, F.explode(F.array(
-        F.struct(ix0.alias("x"), iy0.alias("y")), F.struct(ix0.alias("x"), iy1.alias("y")),
-        F.struct(ix1.alias("x"), iy0.alias("y")), F.struct(ix1.alias("x"), iy1.alias("y")),
-    )).alias("c")).select(*ks, "c.x", "c.y")
-
-    cand = corners.unionByName(crossings).distinct()
-    cover = point_rect_pairs(cand, r, keys=ks, grid=grid, rect_count=n, spread=False)
-    x, y = F.col("x"), F.col("y")
-    flags = cover.groupBy(*ks, "x", "y").agg(
-        F.max(((x < F.col("xmax")) & (y < F.col("ymax"))).cast("int")).alias("ne"),
-        F.max(((x > F.col("xmin")) & (y < F.col("ymax"))).cast("int")).alias("nw"),
-        F.max(((x < F.col("xmax")) & (y > F.col("ymin"))).cast("int")).alias("se"),
-        F.max(((x > F.col("xmin")) & (y > F.col("ymin"))).cast("int")).alias("sw"),
-    )
-    return flags.where(F.col("ne") + F.col("sw") != F.col("nw") + F.col("se")).select(*keys, "x", "y")
+    few, _ = deal_into_boxes(_distinct_areas(rects, id_col, list(keys)), list(keys), id_col)
+    return per_box(few, list(keys), lambda _, r, box: dict(zip("xy", outline(r, box).T)), "x double, y double")
+
+
+def covered_area(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., covered_area``: the area of the union of each group's rectangles."""
+    few, settled = deal_into_boxes(_distinct_areas(rects, id_col, list(keys)), list(keys), id_col)
+    parts = per_box(few, list(keys), lambda _, r, box: {"covered_area": [area(r, box)]}, "covered_area double")
+    whole = settled.select(*keys, *BOX).distinct().select(*keys, (F.col("_side") * F.col("_side")).alias("covered_area"))
+    return parts.unionByName(whole).groupBy(*keys).agg(F.sum("covered_area").alias("covered_area"))
+
+
+def connected_groups(rects: DataFrame, id_col: str) -> DataFrame:
+    """``rects`` with ``group_id``: the smallest id among all rectangles it is connected to.
+
+    Two rectangles are connected if they share a point, edges and corners included, or if a chain of such
+    rectangles links them.  Rectangles without an area are left out.  Ids are whole numbers and differ.
+    """
+    solid = rects.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
+    one = _distinct_areas(solid, id_col, [])
+    few, settled = deal_into_boxes(one, [], id_col)
+
+    def pairs(table, r, box):
+        ids = table.column(id_col).to_numpy()[links(r, box)]
+        return {"a": ids[:, 0], "b": ids[:, 1]}
+
+    edges = per_box(few, [], pairs, "a long, b long").unionByName(settled.select(F.col(id_col).alias("a"), F.col("_cover").alias("b")))
+    roots = connected_components(edges)
+    homes = one.join(roots, one[id_col] == roots["vertex"], "left").select(*SIDES, F.coalesce("root", id_col).alias("group_id"))
+    return solid.join(homes, SIDES)
+
+
+def merge_connected(rects: DataFrame, id_col: str, count: str = "rects") -> DataFrame:
+    """One row for each connected group: ``group_id``, the number of its rectangles, its extent and ``covered_area``."""
+    grouped = connected_groups(rects, id_col).checkpoint()
+    extents = grouped.groupBy("group_id").agg(F.count("*").alias(count), F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
+                                              F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
+    return extents.join(covered_area(grouped, id_col, ("group_id",)), "group_id")

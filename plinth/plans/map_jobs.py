@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plinth.operators.grid import point_rect_pairs
 from plinth.operators.nearest import nearest_points
 from plinth.operators.tiles import tiles_in_window, write_tiles
-from plinth.plans.spatial_jobs import DEFAULT_WINDOW, points, windows
+from plinth.operators.union import merge_connected
+from plinth.plans.spatial_jobs import DEFAULT_WINDOW, points, windows, zones
 from plinth.session import run_dir
 from plinth.sinks.writers import export_ids, write_table
 from plinth.sources.lines import parse_point_lines
@@ -39,3 +40,9 @@ def points_per_window_cell(spark: SparkSession, data_dir: str, cell: float = DEN
     inside = point_rect_pairs(points(spark, data_dir).select("x", "y"), windows(spark, data_dir))
     at = [F.floor(F.col(c) / cell).cast("long").alias(f"cell_{c}") for c in "xy"]
     return inside.groupBy("window_id", *at).agg(F.count("*").alias("points"))
+
+
+def merge_connected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of zones that touch or overlap, directly or through others: their zones, extent and covered surface."""
+    merged = merge_connected(zones(spark, data_dir), "zone_id", "zones")
+    return merged.select("group_id", "zones", "xmin", "ymin", "xmax", "ymax", "covered_area")

@@ -18,7 +18,7 @@ v AS (
   FROM f),
 parsed AS (
   SELECT line_id, CAST(trim(parts[1], ' ') AS BIGINT) AS userid, CAST(trim(parts[2], ' ') AS BIGINT) AS movieid,
-         CAST(trim(parts[3], ' ') AS DOUBLE) AS rating
+         CAST(trim(parts[3], ' ') AS DOUBLE) AS rating, CAST(trim(parts[4], ' ') AS BIGINT) AS ts
   FROM v WHERE ok)"""
 
 _RANGE_PART = """CASE WHEN rating >= 0 AND rating <= 1 THEN 0 WHEN rating > 1 AND rating <= 2 THEN 1
@@ -90,3 +90,21 @@ SELECT CAST(p.range AS INTEGER) AS part,
        CAST(total.n // 5 + CASE WHEN p.range < total.n % 5 THEN 1 ELSE 0 END AS BIGINT) AS row_count,
        CAST(total.n % 5 AS INTEGER) AS next_part
 FROM range(5) p, total"""
+
+STORED_LAYOUT_QUERIES_SQL = f"""WITH {_VALID_LINES}, {_LAYOUTS},
+grown_rng AS (
+  SELECT * FROM rng UNION ALL SELECT userid, movieid, rating, {_RANGE_PART} FROM parsed WHERE rating BETWEEN 0 AND 5),
+grown_rr AS (
+  SELECT * FROM rr UNION ALL
+  SELECT userid, movieid, rating, CAST(((SELECT count(*) FROM ratings) + row_number() OVER (ORDER BY line_id) - 1) % 5 AS INTEGER)
+  FROM parsed),
+stored AS (
+  SELECT 'rangeratingspart' || part AS fragment, userid, movieid, rating FROM grown_rng
+  UNION ALL SELECT 'roundrobinratingspart' || part, userid, movieid, rating FROM grown_rr)
+SELECT 'range' AS query, * FROM stored WHERE rating BETWEEN 1.5 AND 3.5
+UNION ALL SELECT 'point', * FROM stored WHERE rating = 4.5"""
+
+CURRENT_RATINGS_SQL = f"""WITH {_VALID_LINES},
+offered AS (SELECT userid, movieid, rating, ts FROM ratings UNION ALL SELECT userid, movieid, rating, ts FROM parsed)
+SELECT userid, movieid, rating, ts, CAST({_RANGE_PART} AS INTEGER) AS part FROM offered WHERE rating BETWEEN 0 AND 5
+QUALIFY row_number() OVER (PARTITION BY userid, movieid ORDER BY ts DESC, rating DESC) = 1"""

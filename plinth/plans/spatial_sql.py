@@ -237,3 +237,41 @@ inside AS (
   SELECT w.window_id, z.xmin, z.ymin, z.xmax, z.ymax FROM windows_n w JOIN zones_n z
     ON w.xmin <= z.xmin AND z.xmax <= w.xmax AND w.ymin <= z.ymin AND z.ymax <= w.ymax),
 """ + _union_sql("inside", "window_id")[len("WITH "):]
+
+NEAREST_POINT_ALL_PAIRS_SQL = f"""WITH {_POINT_LINE_FIELDS}, {_POINTS},
+parsed AS (
+  SELECT line_id, CAST(trim(parts[1], ' ') AS BIGINT) AS id,
+         CAST(trim(parts[2], ' ') AS DOUBLE) AS x, CAST(trim(parts[3], ' ') AS DOUBLE) AS y
+  FROM v WHERE ok),
+pairs AS (
+  SELECT l.line_id, p.point_id, (l.x - p.x) * (l.x - p.x) + (l.y - p.y) * (l.y - p.y) AS square
+  FROM parsed l, points_v p),
+best AS (SELECT line_id, arg_min(point_id, (square, point_id)) AS point_id, min(square) AS square FROM pairs GROUP BY line_id)
+SELECT line_id, id, point_id, sqrt(square) AS distance FROM parsed LEFT JOIN best USING (line_id)"""
+
+POINTS_PER_WINDOW_CELL_SQL = f"""WITH {_WINDOWS}, {_POINTS}
+SELECT w.window_id, CAST(floor(p.x / 0.25) AS BIGINT) AS cell_x, CAST(floor(p.y / 0.25) AS BIGINT) AS cell_y,
+       CAST(count(*) AS BIGINT) AS points
+FROM windows_n w JOIN points_v p ON p.x BETWEEN w.xmin AND w.xmax AND p.y BETWEEN w.ymin AND w.ymax
+GROUP BY ALL"""
+
+CONNECTED_ZONES_SQL = f"""WITH RECURSIVE {_ZONES},
+z AS (SELECT * FROM zones_n WHERE xmax > xmin AND ymax > ymin),
+touching AS (
+  SELECT a.zone_id AS a, b.zone_id AS b FROM z a JOIN z b
+    ON a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax),
+reached AS (SELECT zone_id, zone_id AS other FROM z UNION SELECT r.zone_id, t.b FROM reached r JOIN touching t ON r.other = t.a),
+homes AS (SELECT zone_id, min(other) AS group_id FROM reached GROUP BY zone_id),
+members AS (SELECT h.group_id, z.* FROM homes h JOIN z USING (zone_id)),
+xs AS (SELECT group_id, x, lead(x) OVER (PARTITION BY group_id ORDER BY x) AS x_next
+  FROM (SELECT group_id, xmin AS x FROM members UNION SELECT group_id, xmax FROM members)),
+ys AS (SELECT group_id, y, lead(y) OVER (PARTITION BY group_id ORDER BY y) AS y_next
+  FROM (SELECT group_id, ymin AS y FROM members UNION SELECT group_id, ymax FROM members)),
+covered AS (
+  SELECT DISTINCT m.group_id, x, x_next, y, y_next FROM members m
+    JOIN xs ON xs.group_id = m.group_id AND x >= xmin AND x_next <= xmax
+    JOIN ys ON ys.group_id = m.group_id AND y >= ymin AND y_next <= ymax),
+areas AS (SELECT group_id, sum((x_next - x) * (y_next - y)) AS covered_area FROM covered GROUP BY group_id)
+SELECT group_id, CAST(count(*) AS BIGINT) AS zones, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax,
+       any_value(covered_area) AS covered_area
+FROM members JOIN areas USING (group_id) GROUP BY group_id"""

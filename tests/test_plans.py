@@ -43,12 +43,12 @@ def test_spatial_operators_use_equi_joins(spark, folder):
         count_points(zones, points, "zone_id"),
         containment_pairs(zones, zones, "zone_id", "zone_id"),
         closest_distinct_pair(points),
-        union_vertices(zones, "zone_id"),
     ]
     for df in frames:
         plan = _plan(df)
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
         assert "HashJoin" in plan or "SortMergeJoin" in plan
+    assert "Join" not in _plan(union_vertices(zones, "zone_id"))  # rectangles meet in their boxes
     grouped = closest_pair(points.selectExpr("point_id % 3 AS g", "point_id", "x", "y"), keys=("g",))
     plan = _plan(grouped)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
