@@ -2,124 +2,89 @@
 
 1. Repeated locations: if a group has two rows at one location its answer is that location at
    distance 0 (the smallest such location wins).  Found with a ``groupBy`` on the location.
-2. Otherwise work on distinct locations.  An upper bound ``d`` on the closest distance comes
-   from each partition of the locations range-partitioned by ``(keys, x)``: the exact minimum
-   over near neighbours in x and in y order, a real pair distance.  Groups whose locations all
-   fell into different partitions use the distance of two of their locations instead.
-3. Locations are bucketed into square cells slightly wider than ``d`` and each is paired with
-   the locations of its own and the eight neighbouring cells (an equi-join on cell numbers).
-   Every pair closer than ``d`` meets in this join; the closest is the minimum of
-   ``(d2, x1, y1, x2, y2)``, which also applies the tie rule.
-
-With a good bound a cell holds a handful of locations, so the join emits a few rows per
-location rather than all pairs of a group.
+2. Otherwise work on distinct locations.  They are counted in square cells, whose sides are powers of
+   two, to find the smallest cells of which one still holds two locations.  Crowded places decide how
+   fine these are.  Two locations in such a cell are no farther apart than its diagonal, and a cell of
+   half the side has one location at most.
+3. Each location is compared with those of its own and the eight neighbouring cells of twice that side
+   (an equi-join on cell numbers).  The closest pair is among them, and no cell has more than sixteen
+   locations, however the points lie.  The smallest ``(distance, x1, y1, x2, y2)`` wins.
+
+Distances are compared in units of the cell side, so they neither vanish nor overflow when squared.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plinth.functions.geometry import valid_points
-from plinth.operators.planar import local_closest_d2
 from plinth.session import ensure_checkpoint_dir
 
 _G = "_g"
-# Relative widening of the cell side so that rounding in x / side can never separate two
-# locations closer than the bound by more than one cell.
-_WIDEN = 1.0 + 1e-9
-
-
-def _local_bounds(keys: list[str]):
-    def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = []
-        for k, g in pdf.groupby(keys, sort=False):
-            d2 = local_closest_d2(g["x"].to_numpy(dtype=float), g["y"].to_numpy(dtype=float))
-            if d2 is not None:
-                key = k if isinstance(k, tuple) else (k,)
-                out.append((*key, d2))
-        if out:
-            yield pd.DataFrame(out, columns=keys + ["_d2"])
-
-    return run
-
-
-def _pair_struct(x1, y1, x2, y2):
-    d2 = (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)
-    return F.struct(d2.alias("d2"), x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
-
-
-def _partition_count(points: DataFrame, partitions: int | None) -> int | None:
-    """Range partitions for the bound pass: the caller's number, or ``None`` to let Spark use
-    the session's shuffle partitions and adaptive execution merge the small ones."""
-    return partitions or None
-
-
-def _closest_locations(pts: DataFrame, ks: list[str], n_parts: int | None) -> DataFrame:
+#: Halvings of a group's extent that are looked at first; then up to LEVELS between two of them.
+FIRST_LEVELS = (0, 6, 12, 18, 24, 30, 36, 42, 60, 120, 240, 480, 960)
+LEVELS = 6
+
+
+def _cell(value: Column, side: Column) -> Column:
+    """Number of the cell that ``value`` lies in, as a double: quotients from 2 ** 53 on are whole already."""
+    quotient = value / side
+    return F.when(F.abs(quotient) < float(1 << 53), F.floor(quotient).cast("double")).otherwise(quotient)
+
+
+def _finest_shared(locations: DataFrame, ks: list[str]) -> DataFrame:
+    """``ks, _unit``: the side of the smallest cells of which one holds two locations of the group, or twice
+    the group's extent if locations share none.  Groups with one location are left out."""
+    extent = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"), F.max(F.abs("x")) * 1e-17, F.max(F.abs("y")) * 1e-17)
+    groups = locations.groupBy(*ks).agg(F.count("*").alias("_n"), F.ceil(F.log2(extent)).cast("int").alias("_top")).where("_n > 1")
+    # Halvings: a cell is still shared at _low (-1: all of the group), and none is at _high.
+    per_group = F.broadcast if ks == [_G] else lambda table: table  # one row where all points are one group
+    state = groups.select(*ks, "_top", F.lit(-1).alias("_low"), F.lit(1 << 20).alias("_high")).checkpoint()
+    first = True
+    while not (open_ := state.where(F.col("_high") - F.col("_low") > 1)).isEmpty():
+        step = F.greatest(F.floor((F.col("_high") - F.col("_low") - 1) / LEVELS), F.lit(1)).cast("int")
+        levels = F.array(*map(F.lit, FIRST_LEVELS)) if first else F.sequence(F.col("_low") + 1, F.col("_high") - 1, step)
+        side = F.pow(F.lit(2.0), F.col("_top") - F.col("_level"))
+        cells = locations.join(per_group(open_), ks).withColumn("_level", F.explode(levels)).where(side > 0)
+        shared = cells.groupBy(*ks, "_level", _cell(F.col("x"), side).alias("_cx"), _cell(F.col("y"), side).alias("_cy")).count()
+        met = shared.groupBy(*ks, "_level").agg((F.max("count") > 1).alias("_two")).groupBy(*ks).agg(
+            F.max(F.when(F.col("_two"), F.col("_level"))).alias("_last"), F.min(F.when(~F.col("_two"), F.col("_level"))).alias("_none"),
+            F.max("_level").alias("_end"))
+        # If even the smallest cells are shared, no smaller ones can be told apart.
+        high = F.coalesce("_none", F.when(F.lit(first), F.col("_end") + 1).otherwise(F.col("_high")))
+        state = state.join(met, ks, "left").select(*ks, "_top", F.coalesce("_last", "_low").alias("_low"),
+                                                    F.when(F.col("_end").isNull(), F.col("_high")).otherwise(high).alias("_high")).checkpoint()
+        first = False
+    return per_group(state.select(*ks, F.pow(F.lit(2.0), F.col("_top") - F.col("_low")).alias("_unit")))
+
+
+def _closest_locations(pts: DataFrame, ks: list[str]) -> DataFrame:
     """Closest distinct locations per group (``ks`` non-empty); columns ``ks..., _p`` where
-    ``_p`` is the struct ``(d2, x1, y1, x2, y2)``."""
-    # Distinct locations feed both the bound and the cell join; fixing them once in the shared
-    # checkpoint folder avoids a second shuffle of all points and makes the range partitions
-    # (and so the bound) the same in every task, even after a retry.
+    ``_p`` is the struct ``(square, x1, y1, x2, y2, distance)``."""
     ensure_checkpoint_dir(pts.sparkSession)
-    locs = pts.select(*ks, "x", "y").distinct().checkpoint(eager=True)
-    key_fields = [locs.schema[k] for k in ks]
-    bound_schema = T.StructType(key_fields + [T.StructField("_d2", T.DoubleType())])
-    ranged = locs.repartitionByRange(n_parts, *ks, "x") if n_parts else locs.repartitionByRange(*ks, "x")
-    local = ranged.mapInPandas(_local_bounds(ks), bound_schema) \
-        .groupBy(*ks).agg(F.min("_d2").alias("_d2"))
-    # Fallback bound per group: distance between its smallest and largest location.
-    spread = locs.groupBy(*ks).agg(
-        F.min(F.struct("x", "y")).alias("_lo"), F.max(F.struct("x", "y")).alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ).where(F.col("_n") >= 2).select(
-        *ks, _pair_struct(F.col("_lo.x"), F.col("_lo.y"), F.col("_hi.x"), F.col("_hi.y"))["d2"].alias("_far")
-    )
-    bound = spread.join(local, ks, "left").select(
-        *ks, F.least(F.col("_far"), F.coalesce(F.col("_d2"), F.col("_far"))).alias("_d2")
-    )
-    # Without groups the bound is a single number and becomes a literal.
-    if ks == [_G]:
-        row = bound.first()
-        if row is None:
-            return locs.groupBy(*ks).agg(F.min(F.lit(None).cast(
-                "struct<d2:double,x1:double,y1:double,x2:double,y2:double>")).alias("_p")).limit(0)
-        located = locs.withColumn("_d2", F.lit(float(row["_d2"])))
-    else:
-        located = locs.join(bound, ks, "inner")
-    side = F.sqrt(F.col("_d2")) * F.lit(_WIDEN)
-    cells = located.withColumn("_s", side) \
-        .withColumn("_cx", F.floor(F.col("x") / F.col("_s"))).withColumn("_cy", F.floor(F.col("y") / F.col("_s")))
-    home = cells.select(*ks, "_cx", "_cy", "_d2", F.col("x").alias("ax"), F.col("y").alias("ay"))
+    locations = pts.select(*ks, "x", "y").distinct().checkpoint()
+    unit = F.col("_unit")
+    cells = locations.join(_finest_shared(locations, ks), ks) \
+        .withColumn("_cx", _cell(F.col("x"), unit * 2)).withColumn("_cy", _cell(F.col("y"), unit * 2))
+    home = cells.select(*ks, "_cx", "_cy", "_unit", F.col("x").alias("ax"), F.col("y").alias("ay"))
     # Half of the neighbourhood: a pair in different cells is met from exactly one side, a pair
     # in one cell from both sides (kept once below).
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+    offsets = F.array(*[F.struct(F.lit(float(dx)).alias("dx"), F.lit(float(dy)).alias("dy"))
                         for dx, dy in ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))])
-    probe = cells.select(*ks, "_cx", "_cy", F.col("x").alias("bx"), F.col("y").alias("by"),
-                         F.explode(offsets).alias("_o")) \
+    probe = cells.select(*ks, "_cx", "_cy", F.col("x").alias("bx"), F.col("y").alias("by"), F.explode(offsets).alias("_o")) \
         .select(*ks, (F.col("_cx") - F.col("_o.dx")).alias("_cx"), (F.col("_cy") - F.col("_o.dy")).alias("_cy"),
                 ((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0)).alias("_same"), "bx", "by")
     a_first = (F.col("ax") < F.col("bx")) | ((F.col("ax") == F.col("bx")) & (F.col("ay") < F.col("by")))
-    joined = home.join(probe, ks + ["_cx", "_cy"], "inner").where(
-        ~F.col("_same") | a_first).where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
-    x1 = F.when(a_first, F.col("ax")).otherwise(F.col("bx"))
-    y1 = F.when(a_first, F.col("ay")).otherwise(F.col("by"))
-    x2 = F.when(a_first, F.col("bx")).otherwise(F.col("ax"))
-    y2 = F.when(a_first, F.col("by")).otherwise(F.col("ay"))
-    cand = joined.withColumn("_p", _pair_struct(x1, y1, x2, y2)).where(F.col("_p.d2") <= F.col("_d2"))
-    return cand.groupBy(*ks).agg(F.min("_p").alias("_p"))
+    met = home.join(probe, ks + ["_cx", "_cy"]).where(~F.col("_same") | a_first).where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by")))
+    dx, dy = (F.col("bx") - F.col("ax")) / unit, (F.col("by") - F.col("ay")) / unit
+    ends = [F.when(a_first, F.col(f"{p}{c}")).otherwise(F.col(f"{q}{c}")).alias(f"{c}{i}") for i, p, q in ((1, "a", "b"), (2, "b", "a")) for c in "xy"]
+    square = dx * dx + dy * dy
+    return met.groupBy(*ks).agg(F.min(F.struct(square.alias("square"), *ends, (F.sqrt(square) * unit).alias("distance"))).alias("_p"))
 
 
 def _as_pair(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return df.select(
-        *keys, F.col("_p.x1").alias("x1"), F.col("_p.y1").alias("y1"), F.col("_p.x2").alias("x2"),
-        F.col("_p.y2").alias("y2"), F.sqrt(F.col("_p.d2")).alias("distance"),
-    )
+    return df.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in ("x1", "y1", "x2", "y2", "distance")])
 
 
 def _grouped(points: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
@@ -129,29 +94,29 @@ def _grouped(points: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, list[
     return pts.withColumn(_G, F.lit(0)), [_G]
 
 
-def closest_distinct_pair(points: DataFrame, keys: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+def closest_distinct_pair(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Closest two *distinct locations* per group: ``keys..., x1, y1, x2, y2, distance``.
 
     Groups with fewer than two distinct locations give no row.
     """
     pts, ks = _grouped(points, keys)
-    return _as_pair(_closest_locations(pts, ks, _partition_count(points, partitions)), keys)
+    return _as_pair(_closest_locations(pts, ks), keys)
 
 
-def closest_pair(points: DataFrame, keys: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
+def closest_pair(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Closest two *rows* per group; two rows at one location give distance 0.
 
     Groups with fewer than two valid rows give no row.
     """
     pts, ks = _grouped(points, keys)
-    zero = F.struct(F.lit(0.0).alias("d2"), F.col("x").alias("x1"), F.col("y").alias("y1"),
-                    F.col("x").alias("x2"), F.col("y").alias("y2"))
+    zero = F.struct(F.lit(0.0).alias("square"), F.col("x").alias("x1"), F.col("y").alias("y1"),
+                    F.col("x").alias("x2"), F.col("y").alias("y2"), F.lit(0.0).alias("distance"))
     dups = pts.groupBy(*ks, "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2) \
         .groupBy(*ks).agg(F.min(zero).alias("_p"))
     if not keys:
         # one group: a repeated location settles the answer at distance 0
         if dups.limit(1).count():
             return _as_pair(dups, keys)
-        return _as_pair(_closest_locations(pts, ks, _partition_count(points, partitions)), keys)
-    rest = _closest_locations(pts, ks, _partition_count(points, partitions)).join(dups.select(*ks), ks, "left_anti")
+        return _as_pair(_closest_locations(pts, ks), keys)
+    rest = _closest_locations(pts, ks).join(dups.select(*ks), ks, "left_anti")
     return _as_pair(dups.unionByName(rest), keys)

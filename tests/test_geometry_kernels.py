@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from plinth.operators.hull import convex_hull, farthest_pair
 from plinth.operators.pairs import closest_distinct_pair, closest_pair
-from plinth.operators.planar import convex_hull_corners, farthest_pair_on_hull, local_closest_d2
+from plinth.operators.planar import convex_hull_corners, farthest_pair_on_hull
 from plinth.operators.union import union_vertices
 
 
@@ -172,12 +172,12 @@ def test_pairs_match_brute_force(spark, pts, parts):
     df = _points(spark, pts, parts)
     far = farthest_pair(df).collect()[0]
     assert (far.x1, far.y1, far.x2, far.y2) == brute_pair(pts, True)[:4]
-    close = closest_pair(df, partitions=parts).collect()[0]
+    close = closest_pair(df.repartition(parts)).collect()[0]
     want = brute_pair(pts, False)
     assert (close.x1, close.y1, close.x2, close.y2) == want[:4]
     assert close.distance == pytest.approx(want[4])
     distinct = sorted(set(pts))
-    got = closest_distinct_pair(df, partitions=parts).collect()
+    got = closest_distinct_pair(df.repartition(parts)).collect()
     if len(distinct) < 2:
         assert got == []
     else:
@@ -188,7 +188,7 @@ def test_closest_pair_split_across_partitions(spark):
     a = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 0.0), (3, 10.0, 0.0)], "point_id long, x double, y double")
     b = spark.createDataFrame([(4, 11.0, 0.0), (5, 20.0, 0.0), (6, 23.0, 0.0)], "point_id long, x double, y double")
     df = a.coalesce(1).union(b.coalesce(1))
-    got = closest_pair(df, partitions=2).collect()
+    got = closest_pair(df.repartition(2)).collect()
     assert [(r.x1, r.y1, r.x2, r.y2, r.distance) for r in got] == [(10, 0, 11, 0, 1.0)]
 
 
@@ -203,14 +203,21 @@ def test_closest_pair_unit_square(spark):
     assert [(r.x1, r.y1, r.x2, r.y2) for r in got] == [(0, 0, 0, 1)]
 
 
-def test_local_bound_is_a_real_pair_distance():
-    rnd = np.random.default_rng(5)
-    xs, ys = rnd.integers(0, 1000, 300).astype(float), rnd.integers(0, 1000, 300).astype(float)
-    d2 = local_closest_d2(xs, ys)
-    pts = np.unique(np.column_stack([xs, ys]), axis=0)
-    diff = pts[:, None, :] - pts[None, :, :]
-    all_d2 = (diff ** 2).sum(-1)
-    assert d2 in set(all_d2[np.triu_indices(len(pts), 1)].tolist())
+@pytest.mark.parametrize("pts", [
+    [(0, 0), (1e-200, 0), (5, 5)],
+    [(7.0, i * i / 8) for i in range(300)],  # all on one x
+    [(1e15, 0), (1e15 + 1, 3), (-1e15, 0), (0, 1e-3)],
+    [(1e200, 0), (-1e200, 5), (3e199, 5)],
+    [(i + 0.5, 0.0) for i in range(-40, 40)] + [(-1e-9, 100.0), (1e-9, 100.0)],  # closest across a cell border
+    [(5e-324, 0.0), (0.0, 0.0), (1.0, 1.0)],
+])
+def test_closest_pair_at_any_scale(spark, pts):
+    pts = [(float(x), float(y)) for x, y in pts]
+    want = min((math.hypot(b[0] - a[0], b[1] - a[1]), *a, *b) for i, a in enumerate(sorted(pts)) for b in sorted(pts)[i + 1:])
+    for df, keys in ((_points(spark, pts), ()), (_points(spark, pts).selectExpr("*", "'a' AS g"), ("g",))):
+        got = closest_distinct_pair(df, keys).collect()
+        assert [(r.x1, r.y1, r.x2, r.y2) for r in got] == [want[1:]]
+        assert got[0].distance == pytest.approx(want[0], rel=1e-12)
 
 
 def test_farthest_pair_on_hull_blocks_agree():
