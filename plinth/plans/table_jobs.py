@@ -14,7 +14,6 @@ from plinth.sinks.writers import export_table_text, read_back, write_table
 from plinth.sources.tables import read_table
 
 
-
 def equal_width_partition_balance(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Accounts split into ``n`` equal-width balance ranges between the smallest and largest balance."""
     return equal_width_partition(read_table(spark, data_dir, "accounts"), "balance", n)
@@ -78,3 +77,37 @@ def sort_and_join_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         .groupBy("table", "path").count().withColumnRenamed("count", "rows").unionByName(
             joined.select(F.lit("joined_purchases").alias("table"), F.lit(f"{out}/join/joined").alias("path"))
             .groupBy("table", "path").count().withColumnRenamed("count", "rows"))
+
+
+def join_and_sort(left: DataFrame, right: DataFrame, left_key: str, right_key: str, joined_path: str,
+                  sort_by: str, sorted_path: str, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Join two tables into a new one, sort that into another, and return the sorted one.
+
+    Columns are the left ones, then the right ones; the right key, and right names that clash, get ``_2``.
+    Null keys match nothing.  The sorted table has each row's position by ``sort_by`` as ``sort_pos``, from
+    1 on, with nulls last and equal values in the order of ``ties``.  Both tables are also exported as text
+    lines beside them (``<path>_text``).  Fails if one of the tables exists.
+    """
+    joined = equi_join(left, right, left_key, right_key, split_hot_keys=left_key != right_key)
+    write_table(joined, joined_path)
+    joined = read_back(joined, joined_path)
+    export_table_text(joined, f"{joined_path}_text")
+    order = [F.col(f"`{sort_by}`").asc_nulls_last(), *[F.col(f"`{c}`").asc_nulls_last() for c in ties]]
+    ranked = sort_with_position(joined, order)
+    write_table(ranked, sorted_path)
+    ranked = read_back(ranked, sorted_path)
+    export_table_text(ranked, f"{sorted_path}_text", sort_by=["sort_pos"])
+    return ranked
+
+
+def sort_and_join_any_tables(spark: SparkSession, data_dir: str, left: str = "customer", left_key: str = "c_custkey",
+                             right: str = "orders", right_key: str = "o_custkey", joined: str = "customer_orders",
+                             sort_by: str = "o_totalprice", sorted_: str = "customer_orders_by_price",
+                             ties: tuple[str, ...] = ("o_orderkey",), out_dir: str | None = None) -> DataFrame:
+    """Two named tables joined on any key into a new table, and that sorted by any column into another.
+
+    By default customers with their orders, by price.
+    """
+    out = run_dir(spark, "sort_and_join_any_tables", out_dir)
+    return join_and_sort(read_table(spark, data_dir, left), read_table(spark, data_dir, right), left_key, right_key,
+                         f"{out}/{joined}", sort_by, f"{out}/{sorted_}", ties)

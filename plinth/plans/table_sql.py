@@ -27,3 +27,7 @@ PURCHASES_TEXT_LINES_SQL = """SELECT
   coalesce('''' || strftime(placed_at, '%Y-%m-%d %H:%M:%S') || '''', 'None') || ',' ||
   coalesce('''' || strftime(recorded_at, '%Y-%m-%d %H:%M:%S') || '''', 'None') || ',' AS line
 FROM purchases"""
+
+CUSTOMER_ORDERS_BY_PRICE_SQL = """SELECT CAST(row_number() OVER (ORDER BY o_totalprice NULLS LAST, o_orderkey) AS BIGINT) AS sort_pos,
+       c.*, o_orderkey, o_custkey AS o_custkey_2, o.* EXCLUDE (o_orderkey, o_custkey)
+FROM customer c JOIN orders o ON c_custkey = o_custkey"""
