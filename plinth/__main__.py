@@ -8,9 +8,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from plinth.plans import ratings_jobs, spatial_jobs, stream_jobs, table_jobs, text_jobs
+from plinth.plans import map_jobs, ratings_jobs, spatial_jobs, stream_jobs, table_jobs, text_jobs, upkeep_jobs
 
-_MODULES = (spatial_jobs, ratings_jobs, table_jobs, text_jobs, stream_jobs)
+_MODULES = (spatial_jobs, map_jobs, ratings_jobs, upkeep_jobs, table_jobs, text_jobs, stream_jobs)
 
 
 def jobs() -> dict:

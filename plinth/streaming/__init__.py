@@ -3,11 +3,10 @@
 Every job reads its input with ``readStream`` and an explicit schema, keeps its progress in a
 checkpoint folder, and writes so that a replayed micro-batch cannot add rows twice:
 
-* stateless jobs use Spark's file sink, whose commit log makes output exactly-once;
-* jobs that append to shared tables write each micro-batch into a new folder and then record it
-  (layout manifest or commit record) under its batch id; a replayed batch writes a fresh folder
-  and its record replaces the earlier one, so nothing is counted twice or deleted;
-* the zone counts keep per-zone state in Spark's state store.
+* stateless jobs and the tagged join use Spark's file sink, whose commit log makes output exactly-once;
+* inserts into layouts write each micro-batch and its record under the batch's id; a batch that runs
+  again takes the place of its first run;
+* the tagged join and the zone counts keep what they need of earlier input in Spark's state store.
 
 Stopping a job and starting it again with the same checkpoint continues where it stopped.
 """
