@@ -9,6 +9,7 @@ time (:func:`write_by_length`).
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plinth.llm.jobs import documents, tokenizer_file
 
-#: Distinct words remembered by a task; the memory is emptied when full, which changes no result.
+#: Distinct words remembered by a Python worker; the memory is emptied when full, which changes no result.
 REMEMBERED_WORDS = 600_000
 #: Words are encoded in lines of many, with this word between them; words that hold it go alone.
 BETWEEN = "|"
@@ -29,6 +30,16 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(longest.bit_length() - 2, -1, -1) if rest >> b & 1]
 
 
+@lru_cache(maxsize=1)
+def worker_memory(tokenizer_json: str) -> tuple:
+    """The encoder of a vocabulary, and the ids of the words it has met.  Spark keeps its Python
+    workers between tasks, so later tasks on the same worker find both ready."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; more threads only take memory
+    return Tokenizer.from_str(tokenizer_json), {}
+
+
 def encode_words(encoder, words: list[str]) -> list[bytes]:
     """The ids of each word, as little-endian 32-bit numbers, under a ``tokenizers`` vocabulary
     that treats white space as a word border and drops it."""
@@ -54,7 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
     offset``, with ``ids`` as little-endian 32-bit numbers.
 
     ``tokenizer_json`` is the text of a vocabulary file that treats white space as a word border
-    and drops it, so every distinct word is encoded once per task.  ``end_id`` closes each
+    and drops it, so every distinct word is encoded once per Python worker.  ``end_id`` closes each
     document; a null or empty text gives that one token.  Repeated rows and null ids are packed as
     they come; other columns are not read.
     """
@@ -62,12 +73,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, longest: i
         raise ValueError("the longest sequence must be a power of two")
 
     def pack(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; more threads only take memory
-        encoder = Tokenizer.from_str(tokenizer_json)
+        encoder, known = worker_memory(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
-        known: dict[bytes, bytes] = {}
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 rows = batch.slice(first, 200)
