@@ -4,10 +4,14 @@
 count).  They are always reported.
 
 **Further spans** come from a learned judgement.  Generators propose every stretch that could be
-personal data, often as several kinds at once.  Boosted trees, trained on the corpus itself with the
-confirmed spans as positive examples, score each candidate by its format and context.  For each kind
-the lowest threshold that keeps the wanted precision on held-out candidates selects what is added,
-such as a card number with a mistyped digit; where no threshold does, nothing is added.
+personal data, often as several kinds at once.  Boosted trees score each candidate by its format and
+context.  They learn from the corpus itself: each confirmed span gives a positive example, written in
+another format (``jo (at) site (dot) org``, a phone number without ``+``, a card number with dots), and
+a negative one, a look-alike made of the same characters in the same place (a price, a list of years,
+a wrong check digit).  Unconfirmed numbers with no word such as "phone" before them are negative, too;
+those with one are left for the trees to judge.  For each kind the lowest threshold that keeps the
+wanted precision on all examples that did not train the trees selects what is added; where no
+threshold does, and for kinds without any confirmed span, nothing is added.
 
 Everything runs as DataFrame expressions and MLlib stages; no Python code touches the rows.
 """
@@ -35,13 +39,16 @@ PATTERNS = {
 #: Texts without a match of these cannot hold a match of the strict pattern.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 #: What the generators propose: addresses with a written-out or spaced "at", and runs of digits.
-MAIL_LIKE = r"(?:\G|(?<![\w.%+-]))[\w.%+-]++ ?(?:@|\(at\)|\[at\]) ?[\w-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]++)++"
+MAIL_LIKE = (r"(?:\G|(?<![\w.%+-]))[\w.%+-]++ ?(?:@|\(at\)|\[at\]) ?[\w-]++"
+             r"(?:(?:\.| \. | ?\(dot\) ?| ?\[dot\] ?)[\w-]++)++")
 NUMBER_LIKE = r"\+?\(?[0-9](?:[ ().,/-]{0,2}[0-9])++"
-FEATURES = ("kind_no", "n_chars", "n_digits", "n_letters", "n_marks", "n_groups", "longest_group", "plus", "after_word",
-            "before_word", "hint_word")
-HINT_WORDS = r"(?i)\b(?:e-?mail|mail|contact|tel|phone|call|fax|mobile|card|visa|ip|address|host|server)\b"
-#: Candidates that train the trees, at most; twice as many rows are read to calibrate them.
-TRAINING_ROWS = 20_000
+FEATURES = ("kind_no", "n_chars", "n_digits", "n_letters", "n_marks", "n_groups", "longest_group", "n_years", "n_commas",
+            "one_point", "fits", "handle", "ends_in_digit", "after_word", "before_word", "own_word")
+#: Words that announce each kind.
+OWN_WORDS = {"email": r"(?i)\b(?:e-?mail|mail|contact|write)\b", "ip": r"(?i)\b(?:ip|address|host|server)\b",
+             "card": r"(?i)\b(?:card|visa|mastercard|amex)\b", "phone": r"(?i)\b(?:tel|telephone|phone|call|fax|mobile)\b"}
+#: Examples of each kind and label that train the trees, about; all others calibrate them.
+TRAINING_ROWS = 2_500
 #: Positions are summed in runs of this many, so texts with very many matches stay linear.
 RUN = 256
 
@@ -122,28 +129,72 @@ def _candidates(text: Column) -> Column:
 def _with_features(candidates: DataFrame) -> DataFrame:
     c, n = F.col, lambda pattern: F.length(F.regexp_replace("found", pattern, ""))
     groups = F.filter(F.split("found", "[^0-9]+"), lambda g: F.length(g) > 0)
+    by_kind = lambda value: F.coalesce(*(F.when(c("kind") == k, value(k)) for k in KINDS))
     return candidates.withColumns({
-        "kind_no": sum((F.when(c("kind") == k, i).otherwise(0) for i, k in enumerate(KINDS)), F.lit(0)),
+        "kind_no": by_kind(lambda k: F.lit(KINDS.index(k))),
         "n_chars": F.length("found"), "n_digits": n("[^0-9]"), "n_letters": n(r"[^\p{L}]"), "n_marks": n(r"[\p{L}0-9]"),
         "n_groups": F.size(groups), "longest_group": F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)),
-        "plus": c("found").startswith("+").cast("int"), "after_word": c("after").rlike(r"\w").cast("int"),
-        "before_word": c("before").rlike(r"\w$").cast("int"), "hint_word": c("before").rlike(HINT_WORDS).cast("int")})
+        "n_years": F.size(F.filter(groups, lambda g: g.rlike("^(?:19|20)[0-9]{2}$"))), "n_commas": n("[^,]"),
+        "one_point": c("found").rlike(r"^[0-9]+[.,][0-9]+$").cast("int"),
+        "fits": F.when(c("kind") == "card", _passes("card", c("found"))).otherwise(False).cast("int"),
+        "handle": c("found").rlike(r"\w @\w").cast("int"), "ends_in_digit": c("found").rlike("[0-9]$").cast("int"),
+        "after_word": c("after").rlike(r"\w").cast("int"), "before_word": c("before").rlike(r"\w$").cast("int"),
+        "own_word": by_kind(lambda k: c("before").rlike(OWN_WORDS[k])).cast("int")})
+
+
+def _rewritten(kind: Column, found: Column, form: Column) -> tuple[Column, Column]:
+    """A confirmed span in another format, and a look-alike that is no personal data; the number ``form`` chooses among the formats."""
+    def pick(*forms: Column) -> Column:
+        return F.element_at(F.array(*forms), form % len(forms) + 1)
+
+    address = F.regexp_extract(found, PATTERNS["email"], 0)
+    name, site, digits = F.substring_index(address, "@", 1), F.substring_index(address, "@", -1), _digits(found)
+    dots = lambda text: F.regexp_replace(site, r"\.", text)
+    cut = lambda text, size, mark: F.regexp_replace(text, f"(?<=[0-9])(?=(?:[0-9]{{{size}}})+$)", mark)
+    last = F.translate(F.right(digits, F.lit(1)), "0123456789", "1234567890")
+    wrong = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 1), last)
+    real = F.when(kind == "email", pick(F.concat(name, F.lit(" (at) "), dots(" (dot) ")), F.concat(name, F.lit("[at]"), dots("[dot]")),
+                                        F.concat(name, F.lit(" (at) "), site)))
+    real = real.when(kind == "card", pick(cut(digits, 4, "."), cut(digits, 4, "/"), cut(digits, 4, "  ")))
+    local = F.regexp_replace(found, r"^\+[0-9]{1,2}[ .-]*", "0")
+    real = real.when(kind == "phone", pick(F.regexp_replace(found, r"^\+", ""), local, F.regexp_replace(found, r"^\+", "00"),
+                                           cut(_digits(local), 2, " "), cut(_digits(local), 3, " "), cut(_digits(local), 4, " ")))
+    fake = F.when(kind == "email", pick(F.concat(name, F.lit(" @ 12.50")), F.concat(name, F.lit(" @"), site), F.concat(name, F.lit(" (at) 10.30"))))
+    fake = fake.when(kind == "card", pick(cut(wrong, 4, "."), cut(wrong, 4, "/"), cut(wrong, 4, "  ")))
+    years = F.regexp_replace(F.substring(digits, 1, 6), "([0-9]{2})(?=[0-9])", "20$1, ")
+    fake = fake.when(kind == "phone", pick(cut(digits, 3, ","), F.regexp_replace(years, "([0-9]{2})$", "20$1"),
+                                           F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 20))))
+    return real, fake
+
+
+def _examples(candidates: DataFrame) -> DataFrame:
+    """Labelled candidates: two made from each confirmed span, and what is surely no personal data."""
+    c = F.col
+    real, fake = _rewritten(c("kind"), c("found"), F.pmod(F.xxhash64("found"), F.lit(60)).cast("int"))
+    made = candidates.where("confirmed").withColumn("made", F.explode(F.array(
+        F.struct(real.alias("found"), F.lit(1.0).alias("label")), F.struct(fake.alias("found"), F.lit(0.0).alias("label")))))
+    made = made.withColumns({"found": c("made.found"), "label": c("made.label")}).drop("made").where("found is not null")
+    unnamed = F.coalesce(*(F.when(c("kind") == k, ~c("before").rlike(OWN_WORDS[k])) for k in KINDS))
+    plain = candidates.where(~c("confirmed") & ~c("overlaps") & (c("kind") != "email") & unnamed).withColumn("label", F.lit(0.0))
+    return made.unionByName(plain)
 
 
 def _accepted(candidates: DataFrame, precision: float) -> DataFrame | None:
     """The unconfirmed candidates that trained trees accept; None if there is nothing to learn from."""
-    n, positive = candidates.agg(F.count("*"), F.sum(F.col("confirmed").cast("long"))).first()
-    if not positive or positive == n:
+    examples = _examples(candidates)
+    sizes = examples.groupBy("kind", "label").count().collect()  # at most two for each kind
+    if len({r.label for r in sizes}) < 2:
         return None
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        candidates.withColumn("label", F.col("confirmed").cast("double")).withColumn("deal", F.xxhash64("text_hash", "begin", "kind")))
-    part = lambda k, rows: F.pmod(F.col("deal"), F.lit(2 * max(1, -(-n // (2 * rows))))) == k
-    train = vectors.where(part(0, TRAINING_ROWS))
+    every = F.coalesce(*(F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), max(2, -(-r["count"] // TRAINING_ROWS))) for r in sizes))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    examples = vectors.transform(_with_features(examples)).select(
+        "kind", "label", "features", (F.pmod(F.xxhash64("text_hash", "begin", "kind"), every) == 0).alias("trains"))
+    train = examples.where("trains").coalesce(2)
     if train.agg(F.countDistinct("label")).first()[0] < 2:
         return None
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, maxBins=32).fit(train.coalesce(2))
-    scored = trees.transform(vectors).withColumn("bin", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
-    bins = scored.where(part(1, 2 * TRAINING_ROWS)).groupBy("kind", "bin").agg(F.sum("label").alias("hits"), F.count("*").alias("n")).collect()
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, maxBins=32).fit(train)
+    in_bins = lambda rows: trees.transform(rows).withColumn("bin", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
+    bins = in_bins(examples.where("not trains")).groupBy("kind", "bin").agg(F.sum("label").alias("hits"), F.count("*").alias("n")).collect()
     accept = F.lit(False)
     for kind in KINDS:  # at most 101 bins for each kind
         hits = total = 0
@@ -155,7 +206,9 @@ def _accepted(candidates: DataFrame, precision: float) -> DataFrame | None:
             threshold = row.bin
         if threshold is not None:
             accept = accept | ((F.col("kind") == kind) & (F.col("bin") >= threshold))
-    return scored.where(~F.col("confirmed") & ~F.col("overlaps") & accept)
+    judged = in_bins(vectors.transform(_with_features(candidates.where("not confirmed and not overlaps")))).where(accept)
+    # A stretch proposed as several kinds becomes the likeliest one.
+    return judged.groupBy("doc_id", "text_hash", "begin", "end").agg(F.max_by("kind_no", F.struct("bin", "kind_no")).alias("kind_no"))
 
 
 def find_personal_data(docs: DataFrame, precision: float = 0.99) -> DataFrame:

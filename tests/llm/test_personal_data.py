@@ -43,15 +43,19 @@ def test_confirmed_spans(documents, odd_rows):
     assert all({tuple(s) for s in x.confirmed} <= {tuple(s) for s in x.spans} for x in got)
 
 
-def test_written_out_address_is_added_or_left_but_prose_is_clean(documents, sentences):
-    rows = []
-    for i in range(120):
-        number = with_check_digit(f"4{i:03d}55512345678")
-        rows.append((i, f"{sentences(30, i)} mail person{i}@example.org or call +49 30 555{i:04d} card {number} {sentences(20, i)}"))
-    rows += [(1000 + i, sentences(100, i)) for i in range(60)]
-    got = {x.doc_id: x for x in personal_data.find_personal_data(documents(rows)).collect()}
-    assert all(len(got[i].spans) >= 3 for i in range(120))
-    assert all(not got[1000 + i].spans for i in range(60))
+def test_other_formats_are_found_and_lookalikes_left(documents, sentences):
+    plain = [(i, f"{sentences(30, i)} mail person{i}@example{i % 7}.org or call +49 30 5{i:04d}{i % 90 + 10} {sentences(20, i)}") for i in range(200)]
+    hidden = [(1000 + i, f"{sentences(20, i)} bob{i} (at) example (dot) org or call 030 555 {i:04d} 12 {sentences(9, i)}") for i in range(100)]
+    alike = [(2000 + i, f"{sentences(40, i)} in 2019, 2020, 2021 some {i + 1},234,567,890 people paid 3.14159265{i:03d} {sentences(40, i)}") for i in range(100)]
+    prose = [(3000 + i, sentences(100, i)) for i in range(60)]
+    docs = documents(plain + hidden + alike + prose)
+    texts = dict(plain + hidden)
+    found = {x.doc_id: [(personal_data.KINDS[s.kind_no], s.begin, s.end) for s in x.spans] for x in personal_data.find_personal_data(docs).collect()}
+    assert all([k for k, _, _ in found[i]] == ["email", "phone"] for i, _ in plain)
+    written = {i: [(k, texts[i][b:e]) for k, b, e in found[i]] for i, _ in hidden}
+    assert sum(("email", f"bob{i - 1000} (at) example (dot) org") in written[i] for i in written) >= 90
+    assert sum(("phone", f"030 555 {i - 1000:04d} 12") in written[i] for i in written) >= 90
+    assert not any(found[i] for i, _ in alike + prose)
 
 
 def test_redaction_and_empty_table(documents):
