@@ -30,6 +30,7 @@ from plinth.llm.words import Words, mix, pieces, utf8
 END, BEGIN = np.uint64(1), np.uint64(2)
 RARE = 5
 LOSS = 0.05
+BLOCK_BYTES = 12 << 20
 PAIR_BYTES = 6  #: of a pair's key, beside its bucket
 
 
@@ -108,7 +109,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     tokens seen in training.  A null text is empty and has one token, its end.  A null doc_id counts
     as empty text and is held out.  Without any training text, scores rest on one unseen token.
     """
-    blocks, buckets = in_blocks(docs)
+    blocks, buckets = in_blocks(docs, block_bytes=BLOCK_BYTES)
     in_bucket = lambda words: (words % np.uint64(buckets)).astype(np.int64)
 
     def by_bucket(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -42,23 +42,36 @@ def unpack(payload: bytes, dtype: str, width: int | None = None) -> np.ndarray:
     return out.view(dtype).ravel()
 
 
-def in_blocks(docs: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
-    """``block, doc_id, text`` and the columns ``extra`` of ``docs``, and a number of buckets fit for their size."""
+def in_blocks(docs: DataFrame, extra: tuple[str, ...] = (), block_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """``block, doc_id, text`` and the columns ``extra`` of ``docs``, and a number of buckets fit for their size.
+
+    In larger blocks (``BLOCK_BYTES`` of text by default) more pieces repeat, so fewer are asked about.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks, buckets = math.ceil(total / BLOCK_BYTES) or 1, max(shuffles, math.ceil(total / BUCKET_BYTES))
+    blocks, buckets = math.ceil(total / (block_bytes or BLOCK_BYTES)) or 1, max(shuffles, math.ceil(total / BUCKET_BYTES))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
     return docs.select(block, F.col("doc_id").cast("long"), "text", *extra), buckets
 
 
+def _squeeze(payload: bytes) -> bytes:
+    """A payload as it is stored and sent, after its size.  Most of it are small counts, which Spark's
+    own compression of shuffled data leaves at a byte each and this one at a few bits."""
+    return len(payload).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(payload, asbytes=True)
+
+
+def _restore(sent: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(sent[8:], int.from_bytes(sent[:8], "little"), asbytes=True)
+
+
 def _rows(block: int, sent: Sent) -> pa.Table:
     buckets = list(sent)
     return pa.table({"block": pa.array([block] * len(buckets), pa.int32()), "bucket": pa.array(buckets, pa.int32()),
-                     "payload": pa.array([sent[b] for b in buckets], pa.binary())})
+                     "payload": pa.array([_squeeze(sent[b]) for b in buckets], pa.binary())})
 
 
 def _by_bucket(replies: pa.Table) -> Sent:
-    return dict(zip(replies.column("bucket").to_pylist(), replies.column("payload").to_pylist()))
+    return dict(zip(replies.column("bucket").to_pylist(), map(_restore, replies.column("payload").to_pylist())))
 
 
 def ask(blocks: DataFrame, replies: DataFrame | None, question: Callable[[pa.Table, Sent], Sent],
@@ -84,7 +97,7 @@ def ask(blocks: DataFrame, replies: DataFrame | None, question: Callable[[pa.Tab
     def reply(asked: pa.Table) -> pa.Table:
         if asked.column("bucket")[0].as_py() < 0:
             return asked.set_column(1, "bucket", pa.array([-1] * asked.num_rows, pa.int32()))
-        return asked.set_column(2, "payload", pa.array(answer(asked.column("payload").to_pylist()), pa.binary()))
+        return asked.set_column(2, "payload", pa.array(map(_squeeze, answer(list(map(_restore, asked.column("payload").to_pylist())))), pa.binary()))
 
     asked = blocks.groupBy("block").applyInArrow(first, _ROWS) if replies is None else (
         blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(later, _ROWS))

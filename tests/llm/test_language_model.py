@@ -43,7 +43,7 @@ def compare(scored, rows):
 
 
 def test_base_figures_and_held_out_gain(documents, sentences, monkeypatch):
-    monkeypatch.setattr("plinth.llm.rounds.BLOCK_BYTES", 5000)
+    monkeypatch.setattr("plinth.llm.language_model.BLOCK_BYTES", 5000)
     rows = [(i, sentences(60 + i % 50, i % 90).upper() if i % 5 else sentences(90, i)) for i in range(200)]
     scored = language_model.score_texts(documents(rows)).collect()
     compare(scored, rows)
@@ -81,7 +81,7 @@ def by_definition(rows):
 
 
 def test_probabilities_by_definition_sum_to_one(documents, sentences, monkeypatch):
-    monkeypatch.setattr("plinth.llm.rounds.BLOCK_BYTES", 3000)
+    monkeypatch.setattr("plinth.llm.language_model.BLOCK_BYTES", 3000)
     rows = [(i, sentences(50, i)) for i in range(150)] + [(500, "the unseenword of"), (501, "")]
     probability, single = by_definition(rows)
     for context in [*list(single)[:20], "unseenword"]:
