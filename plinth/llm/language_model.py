@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.llm.jobs import documents
-from plinth.llm.rounds import Sent, ask, conclude, in_blocks, pack, unpack
+from plinth.llm.rounds import Sent, ask, conclude, in_blocks, pack, pack_ascending, unpack, unpack_ascending
 from plinth.llm.words import Words, mix, pieces, utf8
 
 END, BEGIN = np.uint64(1), np.uint64(2)
 RARE = 5
 LOSS = 0.05
 BLOCK_BYTES = 12 << 20
-PAIR_BYTES = 6  #: of a pair's key, beside its bucket
+KEY_BYTES = 6  #: of a word's or pair's key, beside its bucket
+ONE = 1 << 40  #: Sums of probabilities are sent as whole numbers of this fraction, so their order does not matter.
 
 
 class _Tokens:
@@ -63,7 +64,7 @@ class _Tokens:
     def pairs(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys of the word pairs, bucket first, and the pair of each token."""
         h = mix(self.before * np.uint64(0x9E3779B97F4A7C15) + self.token)
-        bits = np.uint64(8 * PAIR_BYTES)
+        bits = np.uint64(8 * KEY_BYTES)
         return np.unique(((h % np.uint64(buckets)) << bits) | (h >> (np.uint64(64) - bits)), return_inverse=True)
 
 
@@ -116,22 +117,27 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         order = np.argsort(in_bucket(words), kind="stable")
         return order, np.searchsorted(in_bucket(words)[order], np.arange(buckets + 1))
 
+    def word_keys(words: np.ndarray) -> bytes:
+        """Keys of the words of one bucket, in ascending order."""
+        return pack_ascending(words >> np.uint64(64 - 8 * KEY_BYTES), KEY_BYTES)
+
     def cuts(pairs: np.ndarray) -> np.ndarray:
-        return np.searchsorted(pairs, np.arange(buckets + 1).astype(np.uint64) << np.uint64(8 * PAIR_BYTES))
+        return np.searchsorted(pairs, np.arange(buckets + 1).astype(np.uint64) << np.uint64(8 * KEY_BYTES))
 
     def ask_words(table: pa.Table, _: Sent) -> Sent:
         t = _Tokens(table, folds)
         count = np.bincount(t.of_word[t.train], minlength=len(t.word))
         order, cut = by_bucket(t.word)
-        return {b: pack(t.word[order[i:j]]) + pack(count[order[i:j]]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
+        return {b: word_keys(t.word[order[i:j]]) + pack(count[order[i:j]]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
 
     def count_words(payloads: list[bytes]) -> list[bytes]:
-        halves = [(unpack(p[: len(p) // 2], "<u8"), unpack(p[len(p) // 2 :], "<i8")) for p in payloads]
-        distinct, place = np.unique(np.concatenate([k for k, _ in halves]), return_inverse=True)
-        total = np.bincount(place, np.concatenate([c for _, c in halves]), minlength=len(distinct)).astype(np.int64)
+        size = [len(p) // (KEY_BYTES + 8) for p in payloads]
+        keys = np.concatenate([unpack_ascending(p[: KEY_BYTES * n], KEY_BYTES) for p, n in zip(payloads, size)])
+        counts = np.concatenate([unpack(p[KEY_BYTES * n :], "<i8") for p, n in zip(payloads, size)])
+        distinct, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, counts, minlength=len(distinct)).astype(np.int64)
         head = _header(total)
-        parts = np.split(total[place], np.cumsum([len(k) for k, _ in halves])[:-1])
-        return [pack(np.concatenate((head, x))) for x in parts]
+        return [pack(np.concatenate((head, x))) for x in np.split(total[place], np.cumsum(size)[:-1])]
 
     def ask_pairs(table: pa.Table, told: Sent) -> Sent:
         t = _Tokens(table, folds)
@@ -141,14 +147,14 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         count[order] = replies
         pairs, of = t.pairs(buckets)
         seen = np.bincount(of[t.train], minlength=len(pairs)).astype(np.uint32)
-        cut, n = cuts(pairs), PAIR_BYTES
-        return {b: pack(pairs[i:j], n) + pack(seen[i:j]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))} | {-1: pack(np.concatenate((head, count)))}
+        cut, low = cuts(pairs), np.uint64((1 << 8 * KEY_BYTES) - 1)
+        return {b: pack_ascending(pairs[i:j] & low, KEY_BYTES) + pack(seen[i:j]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))} | {-1: pack(np.concatenate((head, count)))}
 
     def count_pairs(payloads: list[bytes]) -> list[bytes]:
         """Twice the pair's count, and one more for the first block that has it in training."""
-        size = [len(p) // (PAIR_BYTES + 4) for p in payloads]
-        keys = np.concatenate([unpack(p[: PAIR_BYTES * n], "<u8", PAIR_BYTES) for p, n in zip(payloads, size)])
-        seen = np.concatenate([unpack(p[PAIR_BYTES * n :], "<u4") for p, n in zip(payloads, size)])
+        size = [len(p) // (KEY_BYTES + 4) for p in payloads]
+        keys = np.concatenate([unpack_ascending(p[: KEY_BYTES * n], KEY_BYTES) for p, n in zip(payloads, size)])
+        seen = np.concatenate([unpack(p[KEY_BYTES * n :], "<u4") for p, n in zip(payloads, size)])
         distinct, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, seen, minlength=len(distinct)).astype(np.int64)
         reply = 2 * total[place]
@@ -175,19 +181,29 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         one[of] = np.arange(len(of))
         own = np.flatnonzero(replies & 1)
         context, word = t.of_before[one[own]], t.of_word[one[own]]
-        free = np.bincount(context, freed(replies[own] >> 1, discounts(pair_head[2:])), minlength=len(t.word)).astype(np.float64)
-        likely = np.bincount(context, own_probability(head, count)[word], minlength=len(t.word)).astype(np.float64)
+        group = np.minimum(replies[own] >> 1, RARE + 1) - 1
+        followers = np.bincount(group * len(t.word) + context, minlength=(RARE + 1) * len(t.word)).reshape(RARE + 1, -1).astype(np.uint32)
+        likely = np.zeros(len(t.word), np.int64)
+        np.add.at(likely, context, np.rint(own_probability(head, count)[word] * ONE).astype(np.int64))
         order, cut = by_bucket(t.word)
-        sent = {b: pack(t.word[order[i:j]]) + pack(free[order[i:j]]) + pack(likely[order[i:j]]) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
+        share = discounts(pair_head[2:]).tobytes()
+        sent = {b: share + word_keys(t.word[order[i:j]]) + pack(likely[order[i:j]], KEY_BYTES) + pack(followers[:, order[i:j]].ravel())
+                for b, (i, j) in enumerate(zip(cut[:-1], cut[1:]))}
         return sent | {-1: pack(np.concatenate((note, pair_head, replies >> 1)))}
 
-    def sum_contexts(payloads: list[bytes]) -> list[bytes]:
-        size = [len(p) // 24 for p in payloads]
-        distinct, place = np.unique(np.concatenate([unpack(p[: 8 * n], "<u8") for p, n in zip(payloads, size)]), return_inverse=True)
-        sums = [np.bincount(place, np.concatenate([unpack(p[a * n : (a + 8) * n], "<f8") for p, n in zip(payloads, size)]),
-                            minlength=len(distinct)).astype(np.float64)[place] for a in (8, 16)]
-        cut = np.cumsum(size)[:-1]
-        return [pack(u) + pack(v) for u, v in zip(np.split(sums[0], cut), np.split(sums[1], cut))]
+    def weigh_contexts(payloads: list[bytes]) -> list[bytes]:
+        """What discounting set free after each word, over the probability by itself of all that never follows it."""
+        share, fixed = np.frombuffer(payloads[0][: 8 * RARE]), 2 * KEY_BYTES
+        payloads = [p[8 * RARE :] for p in payloads]
+        size = [len(p) // (fixed + 4 * (RARE + 1)) for p in payloads]
+        keys = np.concatenate([unpack_ascending(p[: KEY_BYTES * n], KEY_BYTES) for p, n in zip(payloads, size)])
+        likely = np.concatenate([unpack(p[KEY_BYTES * n : fixed * n], "<i8", KEY_BYTES) for p, n in zip(payloads, size)])
+        followers = np.concatenate([unpack(p[fixed * n :], "<u4").reshape(RARE + 1, n) for p, n in zip(payloads, size)], axis=1)
+        distinct, place = np.unique(keys, return_inverse=True)
+        summed = lambda values: np.bincount(place, values, minlength=len(distinct))
+        free = sum(f * summed(x) for f, x in zip(freed(np.arange(1, RARE + 2), share), followers))
+        weight = (free / np.maximum(1 - summed(likely) / ONE, 1e-9)).astype(np.float32)
+        return [pack(x) for x in np.split(weight[place], np.cumsum(size)[:-1])]
 
     def score(table: pa.Table, told: Sent) -> pa.Table:
         t = _Tokens(table, folds)
@@ -195,12 +211,10 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         head, count, rest = note[: RARE + 3], note[RARE + 3 : RARE + 3 + len(t.word)], note[RARE + 3 + len(t.word) :]
         share, pair_count = discounts(rest[2 : RARE + 3]), rest[RARE + 3 :]
         order, _ = by_bucket(t.word)
-        free, likely = np.empty(len(order)), np.empty(len(order))
-        replies = [told[b] for b in range(buckets)]
-        free[order] = np.concatenate([unpack(p[: len(p) // 2], "<f8") for p in replies])
-        likely[order] = np.concatenate([unpack(p[len(p) // 2 :], "<f8") for p in replies])
+        weight = np.empty(len(order))
+        weight[order] = np.concatenate([unpack(told[b], "<f4") for b in range(buckets)])
         alone = own_probability(head, count)
-        left = np.where(count > 0, free / np.maximum(count, 1) / np.maximum(1 - likely, 1e-9), 1.0)
+        left = np.where(count > 0, weight / np.maximum(count, 1), 1.0)
         _, of = t.pairs(buckets)
         pair = pair_count[of]
         p = np.where(pair > 0, reduced(pair, share) / np.maximum(count[t.of_before], 1), np.maximum(left[t.of_before], 1e-12) * alone[t.of_word])
@@ -214,7 +228,7 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     replies = ask(blocks, None, ask_words, count_words)
     replies = ask(blocks, replies, ask_pairs, count_pairs)
-    replies = ask(blocks, replies, ask_contexts, sum_contexts)
+    replies = ask(blocks, replies, ask_contexts, weigh_contexts)
     return conclude(blocks, replies, score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

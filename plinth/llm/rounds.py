@@ -42,6 +42,15 @@ def unpack(payload: bytes, dtype: str, width: int | None = None) -> np.ndarray:
     return out.view(dtype).ravel()
 
 
+def pack_ascending(keys: np.ndarray, width: int | None = None) -> bytes:
+    """Ascending 64-bit keys as the steps between them, which are smaller than the keys."""
+    return pack(np.diff(keys, prepend=np.uint64(0)), width)
+
+
+def unpack_ascending(payload: bytes, width: int | None = None) -> np.ndarray:
+    return np.cumsum(unpack(payload, "<u8", width), dtype=np.uint64)
+
+
 def in_blocks(docs: DataFrame, extra: tuple[str, ...] = (), block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``block, doc_id, text`` and the columns ``extra`` of ``docs``, and a number of buckets fit for their size.
 
