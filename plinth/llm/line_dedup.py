@@ -17,10 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth.llm.jobs import documents
+from plinth.llm.jobs import documents, free_names
 from plinth.session import ensure_checkpoint_dir
 
 MIN_CHARS = 50
+#: Windows with more than one in this many of all places are joined by broadcast; there can be no more of them than this.
+HOT_SHARE = 1000
 #: Base of the hash of a window, a polynomial of its lines' hashes modulo 2**64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -72,7 +74,12 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     found = texts.mapInArrow(windows, "doc_id long, text_hash long, first long, end long, s long, key long").withColumn(
         "size", F.col("end") - F.col("first")).checkpoint()
     earliest = found.groupBy("key", "size").agg(F.min("s").alias("earliest"), F.count("*").alias("members")).where("members > 1")
-    again = found.join(earliest, ["key", "size"]).where("s > earliest").groupBy("doc_id", "text_hash", "first").agg(F.max("end").alias("end"))
+    # All places of one window would meet in one task of a shuffled join, so the most common windows go to the places instead.
+    hot = F.col("members") * HOT_SHARE > found.count()
+    looked_up = found.join(F.broadcast(earliest.where(hot)), ["key", "size"], "left")
+    others = looked_up.where("members is null").drop("earliest", "members").join(earliest.where(~hot), ["key", "size"])
+    later = looked_up.where("members is not null").unionByName(others).where("s > earliest")
+    again = later.groupBy("doc_id", "text_hash", "first").agg(F.max("end").alias("end"))
     of_text = Window.partitionBy("doc_id", "text_hash").orderBy("first")
     reached = F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
     merged = again.withColumn("new", F.coalesce((F.col("first") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(of_text))
@@ -80,18 +87,22 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return runs.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with the later copies of repeated line runs deleted from ``text``, and ``removed_lines`` added.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, count_column: str | None = "removed_lines") -> DataFrame:
+    """``docs`` with the later copies of repeated line runs deleted from ``text``.
+
+    ``count_column`` names a column for how many lines went; it replaces one of that name, and None leaves it out.
 
     Earlier means a smaller doc_id, or further up in the same text.  Only runs of at least
     ``min_chars`` characters are deleted, so short lines that recur by chance stay.  All rows and
     columns stay; a null text stays null, a text that is all repetition becomes empty.  Rows with
-    equal doc_id and text count as one document; rows without doc_id come last.
+    equal doc_id and text count as one document; rows without doc_id come last.  An empty table gives an
+    empty result.
     """
-    runs = repeated_runs(docs, min_chars).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("runs").alias("__runs"))
-    names = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*names).join(runs, F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
-    joined = joined.select(*names, "__runs")
+    run_id, run_hash, run_list = free_names(docs, "run_id", "run_hash", "run_list")
+    runs = repeated_runs(docs, min_chars).toDF(run_id, run_hash, run_list)
+    names = [c for c in docs.columns if c != count_column]
+    joined = docs.select(*names).join(runs, F.col("doc_id").cast("long").eqNullSafe(F.col(run_id)) & (F.xxhash64("text") == F.col(run_hash)), "left")
+    joined = joined.select(*names, run_list)
 
     def cut(batches):
         for batch in batches:
@@ -106,10 +117,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
                     text = "\n".join(kept + lines[at:])
                 texts.append(text)
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(i) for i, n in enumerate(names)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "removed_lines"])
-
-    schema = docs.select(*names).schema
-    return joined.mapInArrow(cut, type(schema)(list(schema.fields)).add("removed_lines", "long"))
+            if count_column:
+                columns.append(pa.array(removed, pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, out.names)
+
+    out = docs.select(*names).schema
+    if count_column:
+        out = out.add(count_column, "long")
+    return joined.mapInArrow(cut, out)
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

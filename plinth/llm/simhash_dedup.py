@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.components import connected_components
-from plinth.llm.jobs import documents
+from plinth.llm.jobs import documents, free_names
 from plinth.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -220,9 +220,9 @@ def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: in
     ensure_checkpoint_dir(docs.sparkSession)
     _, firsts = _components(fingerprints(docs, shingle_words).checkpoint(), max_bits)
     no_id = F.lit(-(1 << 63))  # with the text's hash beside it, no other document is taken for one without id
-    firsts = firsts.select(F.coalesce("first.doc_id", no_id).alias("__first_id"), F.col("first.text_hash").alias("__first_hash"))
-    keyed = docs.withColumns({"__first_id": F.coalesce(F.col("doc_id").cast("long"), no_id), "__first_hash": F.xxhash64("text")})
-    keys = ["__first_id", "__first_hash"]
+    keys = free_names(docs, "first_id", "first_hash")
+    firsts = firsts.select(F.coalesce("first.doc_id", no_id).alias(keys[0]), F.col("first.text_hash").alias(keys[1]))
+    keyed = docs.withColumns({keys[0]: F.coalesce(F.col("doc_id").cast("long"), no_id), keys[1]: F.xxhash64("text")})
     return keyed.join(firsts, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 

@@ -74,8 +74,8 @@ def test_links_connect_all_within_four_bits(spark, group):
 
 
 def test_one_document_of_each_group_stays(documents, odd_rows):
-    kept = simhash_dedup.keep_first(documents(odd_rows, ["fp", "component_id", "root"]))
-    assert kept.columns == documents([], ["fp", "component_id", "root"]).columns
+    kept = simhash_dedup.keep_first(documents(odd_rows, ["fp", "component_id", "root", "first_id", "First_Hash"]))
+    assert kept.columns == documents([], ["fp", "component_id", "root", "first_id", "First_Hash"]).columns
     got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
     groups = {}
     for i, t in odd_rows:
