@@ -23,7 +23,7 @@ def reject_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated line runs; a character count follows its text."""
-    cleaned = line_dedup.remove_repeated_lines(docs).drop("removed_lines")
+    cleaned = line_dedup.remove_repeated_lines(docs, count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
