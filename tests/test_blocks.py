@@ -5,6 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from plinth.operators import blocks
+from plinth.operators.hull import hulls_in_rects
+from plinth.operators.planar import convex_hull_corners
 from plinth.operators.spatial import count_points
 
 
@@ -33,3 +35,17 @@ def test_counting_makes_no_row_for_each_pair(spark):
     _, _, points, zones = _made(spark, 2)
     plan = spark._jvm.PythonSQLUtils.explainString(count_points(zones, points, "zone_id")._jdf.queryExecution(), "simple")
     assert "FlatMapCoGroupsIn" in plan and "_cx" not in plan
+
+
+def test_hulls_in_rectangles_make_no_row_for_each_pair(spark):
+    spots, rects, points, zones = _made(spark, 3)
+    hulls = hulls_in_rects(points, zones, "zone_id")
+    assert "_cx" not in spark._jvm.PythonSQLUtils.explainString(hulls._jdf.queryExecution(), "simple")
+    held = {i: [(x, y) for x, y in spots if a <= x <= c and b <= y <= d] for i, a, b, c, d in rects}
+    want = {(i, *map(float, p)) for i, inside in held.items() for p in convex_hull_corners(*zip(*inside))}
+    got = hulls.collect()
+    assert len(got) == len(want) and {(r.zone_id, r.x, r.y) for r in got} == want
+    cut = blocks.over_blocks(points, zones, "zone_id", blocks.corners_held, "x double, y double, n long", block_points=40).collect()
+    for i, inside in held.items():
+        assert sum(r.n for r in cut if r.id == i) == len(inside)
+        assert {tuple(p) for p in convex_hull_corners(*zip(*((r.x, r.y) for r in cut if r.id == i)))} == {r[1:] for r in want if r[0] == i}
