@@ -59,11 +59,11 @@ def _finest_shared(locations: DataFrame, ks: list[str]) -> DataFrame:
     return per_group(state.select(*ks, F.pow(F.lit(2.0), F.col("_top") - F.col("_low")).alias("_unit")))
 
 
-def _closest_locations(pts: DataFrame, ks: list[str]) -> DataFrame:
-    """Closest distinct locations per group (``ks`` non-empty); columns ``ks..., _p`` where
+def _closest_locations(locations: DataFrame, ks: list[str]) -> DataFrame:
+    """Closest of the distinct ``locations`` per group (``ks`` non-empty); columns ``ks..., _p`` where
     ``_p`` is the struct ``(square, x1, y1, x2, y2, distance)``."""
-    ensure_checkpoint_dir(pts.sparkSession)
-    locations = pts.select(*ks, "x", "y").distinct().checkpoint()
+    ensure_checkpoint_dir(locations.sparkSession)
+    locations = locations.select(*ks, "x", "y").checkpoint()
     unit = F.col("_unit")
     cells = locations.join(_finest_shared(locations, ks), ks) \
         .withColumn("_cx", _cell(F.col("x"), unit * 2)).withColumn("_cy", _cell(F.col("y"), unit * 2))
@@ -100,7 +100,7 @@ def closest_distinct_pair(points: DataFrame, keys: tuple[str, ...] = ()) -> Data
     Groups with fewer than two distinct locations give no row.
     """
     pts, ks = _grouped(points, keys)
-    return _as_pair(_closest_locations(pts, ks), keys)
+    return _as_pair(_closest_locations(pts.select(*ks, "x", "y").distinct(), ks), keys)
 
 
 def closest_pair(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -111,12 +111,9 @@ def closest_pair(points: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     pts, ks = _grouped(points, keys)
     zero = F.struct(F.lit(0.0).alias("square"), F.col("x").alias("x1"), F.col("y").alias("y1"),
                     F.col("x").alias("x2"), F.col("y").alias("y2"), F.lit(0.0).alias("distance"))
-    dups = pts.groupBy(*ks, "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2) \
-        .groupBy(*ks).agg(F.min(zero).alias("_p"))
-    if not keys:
-        # one group: a repeated location settles the answer at distance 0
-        if dups.limit(1).count():
-            return _as_pair(dups, keys)
-        return _as_pair(_closest_locations(pts, ks), keys)
-    rest = _closest_locations(pts, ks).join(dups.select(*ks), ks, "left_anti")
+    ensure_checkpoint_dir(pts.sparkSession)
+    locations = pts.groupBy(*ks, "x", "y").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    dups = locations.where(F.col("_n") >= 2).groupBy(*ks).agg(F.min(zero).alias("_p"))
+    # A repeated location settles its group at distance 0; only the other groups are searched.
+    rest = _closest_locations(locations.join(dups.select(*ks), ks, "left_anti"), ks)
     return _as_pair(dups.unionByName(rest), keys)

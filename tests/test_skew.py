@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from plinth.operators import pairs
 from plinth.operators.hull import convex_hull
 from plinth.operators.pairs import closest_distinct_pair, closest_pair
 from plinth.operators.spatial import count_points, spatial_pairs
@@ -94,3 +95,17 @@ def test_planning_a_hull_runs_no_job_of_its_input(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert hull.select("g").distinct().count() == 100
+
+
+def test_groups_with_a_repeated_location_are_not_searched(spark, monkeypatch):
+    searched, finest = [], pairs._finest_shared
+
+    def noting(locations, ks):
+        searched.extend(sorted(r.g for r in locations.select("g").distinct().collect()))
+        return finest(locations, ks)
+
+    monkeypatch.setattr(pairs, "_finest_shared", noting)
+    points = spark.createDataFrame([(g, float(i), float(i * i)) for g in (1, 2, 3) for i in range(5)] + [(2, 3.0, 9.0)], "g long, x double, y double")
+    got = {r.g: (r.x1, r.y1, r.x2, r.y2) for r in closest_pair(points, keys=("g",)).collect()}
+    assert searched == [1, 3]
+    assert got == {1: (0.0, 0.0, 1.0, 1.0), 2: (3.0, 9.0, 3.0, 9.0), 3: (0.0, 0.0, 1.0, 1.0)}
