@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plinth.operators import blocks
 from plinth.operators.hull import hulls_in_rects
 from plinth.operators.planar import convex_hull_corners
-from plinth.operators.spatial import count_points
+from plinth.operators.spatial import count_points, spatial_join_lists, spatial_pairs
 
 
 def _made(spark, seed):
@@ -49,3 +49,34 @@ def test_hulls_in_rectangles_make_no_row_for_each_pair(spark):
     for i, inside in held.items():
         assert sum(r.n for r in cut if r.id == i) == len(inside)
         assert {tuple(p) for p in convex_hull_corners(*zip(*((r.x, r.y) for r in cut if r.id == i)))} == {r[1:] for r in want if r[0] == i}
+
+
+def test_pairs_and_lists_do_not_depend_on_the_blocks(spark, monkeypatch):
+    spots, rects, _, zones = _made(spark, 4)
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(spots)], "point_id long, x double, y double").repartition(3)
+    want = {i: [p for p, (x, y) in enumerate(spots) if a <= x <= c and b <= y <= d] for i, a, b, c, d in rects}
+    pairs = sorted((i, p) for i, inside in want.items() for p in inside)
+    assert sorted(map(tuple, spatial_pairs(zones, points, "zone_id", "point_id").collect())) == pairs
+    assert {r.zone_id: r.point_ids for r in spatial_join_lists(zones, points, "zone_id", "point_id").collect()} == want
+    monkeypatch.setattr(blocks, "AT_ONCE", 500)
+    by_zone = blocks.met_in_blocks(points, zones, "point_id", "zone_id", "zone_id", block_points=40).collect()
+    assert sorted((r.zone_id, p) for r in by_zone for p in r.ids) == pairs
+    assert max(len(r.ids) for r in by_zone) < 300  # the 300 points of one location are dealt out in pieces
+    by_point = blocks.met_in_blocks(points, zones, "point_id", "zone_id", "point_id", block_points=40).collect()
+    assert sorted((i, r.point_id) for r in by_point for i in r.ids) == pairs
+
+
+def test_pairs_keep_to_their_keys(spark):
+    spots, rects, _, zones = _made(spark, 5)
+    points = spark.createDataFrame([(i % 3 or None, i, *p) for i, p in enumerate(spots)], "g int, point_id long, x double, y double")
+    got = spatial_pairs(zones.selectExpr("int(zone_id % 2) + 1 AS g", "*"), points, "zone_id", "point_id", keys=("g",)).collect()
+    want = sorted((i % 2 + 1, i, p) for i, a, b, c, d in rects for p, (x, y) in enumerate(spots) if p % 3 == i % 2 + 1 and a <= x <= c and b <= y <= d)
+    assert sorted(map(tuple, got)) == want
+
+
+def test_pairs_exchange_each_point_once(spark):
+    """Rectangles of many sizes do not multiply the points, also if there are too many to broadcast."""
+    spots, _, _, zones = _made(spark, 6)
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(spots)], "point_id long, x double, y double")
+    plan = spark._jvm.PythonSQLUtils.explainString(spatial_pairs(zones, points, "zone_id", "point_id")._jdf.queryExecution(), "simple")
+    assert "FlatMapGroupsInArrow" in plan and "_cx" not in plan
